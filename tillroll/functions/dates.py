@@ -59,3 +59,14 @@ def month_start(d: Column) -> Column:
 
 def month_label(d: Column) -> Column:
     return F.date_format(d, "yyyy-MM")
+
+
+def ntz_to_instant(ts: Column) -> Column:
+    """A zone-less timestamp read as UTC, as an instant (TIMESTAMP): no session zone or DST applies."""
+    micros = F.timestamp_diff("MICROSECOND", ntz_literal("1970-01-01 00:00:00"), ts)
+    return F.timestamp_micros(micros)
+
+
+def instant_to_ntz(ts: Column) -> Column:
+    """Inverse of :func:`ntz_to_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), ntz_literal("1970-01-01 00:00:00"))

@@ -25,42 +25,50 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_prefix_sum(
+def with_running(
     df: DataFrame,
     order_by: Sequence[str],
-    weight: str,
+    value: str,
     out: str,
+    kind: str = "sum",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out`` = the sum of ``weight`` over all rows strictly before this row.
+    """Add ``out`` = the sum (or max) of ``value`` over all rows strictly before this row.
 
-    ``order_by`` must identify rows uniquely so that the order is total.
+    The range partitioning is one exchange, reused by both the per-partition totals and the
+    rows themselves.  With ``kind="sum"`` rows before the first get 0; with ``"max"`` NULL.
     """
+    agg = {"sum": F.sum, "max": F.max}[kind]
     order_cols = [F.col(c) for c in order_by]
     ranged = df.repartitionByRange(_partitions(df, partitions), *order_cols).withColumn(
         _PART, F.spark_partition_id()
     )
     in_part = Window.partitionBy(_PART).orderBy(*order_cols)
-    ranked = ranged.withColumn(
-        _BEFORE_IN_PART,
-        F.coalesce(F.sum(weight).over(in_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
-    totals = ranked.groupBy(_PART).agg(F.sum(weight).alias(_PART_TOTAL))
+    ranked = ranged.withColumn(_BEFORE_IN_PART, agg(value).over(in_part.rowsBetween(Window.unboundedPreceding, -1)))
+    totals = ranked.groupBy(_PART).agg(agg(value).alias(_PART_TOTAL))
     # One row per range partition: a running total over them is tiny and bounded by configuration.
     offsets = totals.select(
         _PART,
-        F.coalesce(
-            F.sum(_PART_TOTAL).over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias(_PART_OFFSET),
+        agg(_PART_TOTAL).over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)).alias(_PART_OFFSET),
     )
+    if kind == "sum":
+        combined = F.coalesce(F.col(_PART_OFFSET), F.lit(0)) + F.coalesce(F.col(_BEFORE_IN_PART), F.lit(0))
+    else:
+        combined = F.greatest(F.col(_PART_OFFSET), F.col(_BEFORE_IN_PART))
     return (
         ranked.join(F.broadcast(offsets), _PART)
-        .withColumn(out, F.col(_PART_OFFSET) + F.col(_BEFORE_IN_PART))
+        .withColumn(out, combined)
         .drop(_PART, _BEFORE_IN_PART, _PART_OFFSET)
     )
 
 
+def with_prefix_sum(
+    df: DataFrame, order_by: Sequence[str], weight: str, out: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``out`` = the sum of ``weight`` over all rows strictly before this row (0 for the first)."""
+    return with_running(df, order_by, weight, out, "sum", partitions)
+
+
 def with_global_rank(
     df: DataFrame, order_by: Sequence[str], out: str = "rank", partitions: int | None = None
 ) -> DataFrame:
