@@ -4,6 +4,10 @@ A window ordered over a whole table moves every row into one partition.  These h
 instead range-partition the rows, rank within each partition, and add the running total of
 the partitions before it.  Only one row per partition (a number bounded by the shuffle
 setting, not by the data) is ever gathered in one place.
+
+The range-partitioned rows are checkpointed (reliably, in the session's checkpoint folder)
+before partition ids are read: Spark samples range bounds afresh for every exchange it plans,
+so two branches of one plan could otherwise disagree about which row sits in which partition.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll import runtime
+
 _PART = "_range_part"
 _BEFORE_IN_PART = "_before_in_part"
 _PART_TOTAL = "_part_total"
@@ -35,14 +41,13 @@ def with_running(
 ) -> DataFrame:
     """Add ``out`` = the sum (or max) of ``value`` over all rows strictly before this row.
 
-    The range partitioning is one exchange, reused by both the per-partition totals and the
-    rows themselves.  With ``kind="sum"`` rows before the first get 0; with ``"max"`` NULL.
+    With ``kind="sum"`` rows before the first get 0; with ``"max"`` NULL.
     """
     agg = {"sum": F.sum, "max": F.max}[kind]
     order_cols = [F.col(c) for c in order_by]
-    ranged = df.repartitionByRange(_partitions(df, partitions), *order_cols).withColumn(
-        _PART, F.spark_partition_id()
-    )
+    runtime.ensure_checkpoint_dir(df.sparkSession)
+    materialized = df.repartitionByRange(_partitions(df, partitions), *order_cols).checkpoint(eager=True)
+    ranged = materialized.withColumn(_PART, F.spark_partition_id())
     in_part = Window.partitionBy(_PART).orderBy(*order_cols)
     ranked = ranged.withColumn(_BEFORE_IN_PART, agg(value).over(in_part.rowsBetween(Window.unboundedPreceding, -1)))
     totals = ranked.groupBy(_PART).agg(agg(value).alias(_PART_TOTAL))

@@ -391,3 +391,49 @@ def resent_invoice_lines(spark: SparkSession, tables_dir: str, as_of: dt.datetim
     )
     clean = clean_lines(spark, tables_dir, as_of)
     return clean.join(stored, clean["InvoiceNo"] == stored["invoice_no"]).select("row_id", "InvoiceNo", "stored_rows")
+
+
+REJECTED_LINES_SQL = (
+    CLEANING_CHAIN_SQL
+    + """
+, traced AS (
+  SELECT r.row_id, r.file_name, r.sheet_row,
+         CASE WHEN k.row_id IS NULL THEN 'missing_keys'
+              WHEN p.row_id IS NULL THEN 'positive_values'
+              WHEN q.row_id IS NULL THEN 'quantity_fence'
+              WHEN pf.row_id IS NULL THEN 'price_fence'
+              WHEN pa.InvoiceDate IS NULL THEN 'valid_dates'
+              WHEN d.row_id IS NULL THEN 'date_window'
+              WHEN dl.row_id IS NULL THEN 'identical_rows'
+              WHEN f.row_id IS NULL THEN 'key_dedup' END AS reason
+  FROM raw r
+  LEFT JOIN keyed k ON r.row_id = k.row_id
+  LEFT JOIN positive p ON r.row_id = p.row_id
+  LEFT JOIN in_qfence q ON r.row_id = q.row_id
+  LEFT JOIN in_pfence pf ON r.row_id = pf.row_id
+  LEFT JOIN parsed pa ON r.row_id = pa.row_id
+  LEFT JOIN dated d ON r.row_id = d.row_id
+  LEFT JOIN distinct_lines dl ON r.row_id = dl.row_id
+  LEFT JOIN final f ON r.row_id = f.row_id
+)
+SELECT row_id, file_name, sheet_row, reason FROM traced WHERE reason IS NOT NULL
+"""
+)
+
+DUPLICATE_LINE_REPORT_SQL = (
+    CLEANING_CHAIN_SQL
+    + """
+, ident AS (
+  SELECT row_id, 'identical' AS rule,
+         min(row_id) OVER (PARTITION BY InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice,
+                                        CustomerID, Country) AS kept_row_id
+  FROM dated
+), same_key AS (
+  SELECT row_id, 'key' AS rule, min(row_id) OVER (PARTITION BY CustomerID, InvoiceDate, StockCode) AS kept_row_id
+  FROM distinct_lines
+)
+SELECT * FROM ident WHERE row_id <> kept_row_id
+UNION ALL
+SELECT * FROM same_key WHERE row_id <> kept_row_id
+"""
+)

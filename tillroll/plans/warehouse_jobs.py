@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll import runtime
 from tillroll.operators import loading
 from tillroll.operators.cleaning import CleaningRun
+from tillroll.plans.cleaning_jobs import CLEANING_CHAIN_SQL
 from tillroll.sources.store import Warehouse
 from tillroll.sources.tables import read_invoice_lines, read_table
 
@@ -203,3 +204,30 @@ def fact_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loading.fact_integrity(
         t["sales_fact"], t["customer_dimension"], t["country_dimension"], t["product_dimension"], t["time_dimension"]
     )
+
+
+SURROGATE_KEYS_SQL = (
+    CLEANING_CHAIN_SQL
+    + """
+, firsts AS (SELECT StockCode, min(row_id) AS first_row FROM clean WHERE StockCode IS NOT NULL GROUP BY StockCode),
+new_codes AS (SELECT * FROM firsts WHERE StockCode NOT IN (SELECT stockcode FROM product_dimension))
+SELECT StockCode AS stockcode,
+       coalesce((SELECT max(product_id) FROM product_dimension), 0) + row_number() OVER (ORDER BY first_row) AS product_id
+FROM new_codes
+"""
+)
+
+CUSTOMER_COUNTRY_CONFLICTS_SQL = (
+    CLEANING_CHAIN_SQL
+    + """
+, pairs AS (SELECT CustomerID, Country, min(row_id) AS first_row_id FROM clean GROUP BY CustomerID, Country),
+new_pairs AS (SELECT * FROM pairs WHERE CustomerID NOT IN (SELECT customer_id FROM customer_dimension)),
+kept_row AS (SELECT CustomerID, min(first_row_id) AS first_row_id FROM new_pairs GROUP BY CustomerID),
+kept AS (SELECT p.CustomerID, p.Country AS kept_country, p.first_row_id AS kept_first
+         FROM new_pairs p JOIN kept_row k ON p.CustomerID = k.CustomerID AND p.first_row_id = k.first_row_id)
+SELECT p.CustomerID AS customer_id, p.Country AS country, p.first_row_id, k.kept_country,
+       'duplicate customer_id' AS reason
+FROM new_pairs p JOIN kept k ON p.CustomerID = k.CustomerID
+WHERE p.first_row_id <> k.kept_first
+"""
+)
