@@ -118,9 +118,9 @@ def fill_descriptions(keyed: DataFrame, default: str = DEFAULT_DESCRIPTION) -> D
     return described.unionByName(missing)
 
 
-def quartile_fence(values: DataFrame, column: str, width: float = FENCE_WIDTH) -> Fence:
+def quartile_fence(values: DataFrame, column: str, width: float = FENCE_WIDTH, weight: str | None = None) -> Fence:
     """Exact interpolated quartiles of one column (two scalars reach the driver)."""
-    row = exact_quantiles(values, column, [0.25, 0.75]).first()
+    row = exact_quantiles(values, column, [0.25, 0.75], weight).first()
     return Fence(column, row["q_0"], row["q_1"], width)
 
 
@@ -170,16 +170,28 @@ class CleaningRun:
         """Rows the quartiles are taken from: keyed and positive (repeats and bad dates count)."""
         return self.raw.where(has_keys() & positive_values()).select("Quantity", "UnitPrice")
 
+    @cached_property
+    def fence_counts(self) -> DataFrame:
+        """Rows of the fence input collapsed to (quantity, price, count), materialised once.
+
+        Both fences are read from this small table, so the raw lines are scanned once for them.
+        """
+        runtime.ensure_checkpoint_dir(self.raw.sparkSession)
+        counts = self.fence_input().groupBy("Quantity", "UnitPrice").agg(F.count(F.lit(1)).alias("_rows"))
+        return counts.checkpoint(eager=True)
+
     @cached_property
     def quantity_fence(self) -> Fence:
-        return self._quantity_fence or quartile_fence(self.fence_input(), "Quantity")
+        if self._quantity_fence is not None:
+            return self._quantity_fence
+        return quartile_fence(self.fence_counts, "Quantity", weight="_rows")
 
     @cached_property
     def price_fence(self) -> Fence:
         if self._price_fence is not None:
             return self._price_fence
-        inside = self.fence_input().where(self.quantity_fence.admits(F.col("Quantity")))
-        return quartile_fence(inside, "UnitPrice")
+        inside = self.fence_counts.where(self.quantity_fence.admits(F.col("Quantity")))
+        return quartile_fence(inside, "UnitPrice", weight="_rows")
 
     # -- the cleaning chain ---------------------------------------------------------------
     def candidates(self, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -222,8 +234,16 @@ class CleaningRun:
         )
 
     def dedup_losses(self, candidates: DataFrame | None = None) -> DataFrame:
-        """Lines removed by the two dedup rules: row_id, file_name, sheet_row, reason, kept_row_id."""
-        cand = candidates if candidates is not None else self.candidates(carry=("file_name", "sheet_row"))
+        """Lines removed by the two dedup rules: row_id, file_name, sheet_row, reason, kept_row_id.
+
+        The candidate lines are read several times (groups, matches, survivors), so unless
+        given they are checkpointed once rather than recomputed from the raw table each time.
+        """
+        if candidates is not None:
+            cand = candidates
+        else:
+            runtime.ensure_checkpoint_dir(self.raw.sparkSession)
+            cand = self.candidates(carry=("file_name", "sheet_row")).checkpoint(eager=True)
 
         def losers(rows: DataFrame, key: tuple[str, ...], reason: str) -> DataFrame:
             groups = (

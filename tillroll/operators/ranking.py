@@ -88,24 +88,48 @@ def _value_at(rank: Column, value: str) -> Column:
     return F.max(F.when((F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_cnt")), F.col(value)))
 
 
-def exact_quantiles(df: DataFrame, value: str, probabilities: Sequence[float]) -> DataFrame:
+# Up to this many distinct values, quantiles are read from one merged value → count map.
+QUANTILE_MAP_LIMIT = 1_000_000
+
+
+def exact_quantiles(
+    df: DataFrame,
+    value: str,
+    probabilities: Sequence[float],
+    weight: str | None = None,
+    map_limit: int = QUANTILE_MAP_LIMIT,
+) -> DataFrame:
     """One row with ``n`` and ``q_<i>`` for each probability: linear interpolation at (n − 1)·p.
 
     Rows are first collapsed to distinct values with counts (map-side combined, so a value
-    held by a third of all rows costs no more than any other), then ranked globally.
-    NULL values are ignored.  With no values every quantile is NULL.
+    held by a third of all rows costs no more than any other).  When there are at most
+    ``map_limit`` distinct values (checked), Spark's exact ``percentile`` with frequencies
+    merges them in one task; beyond that the values are ranked over range partitions.
+    NULL values are ignored.  With no values every quantile is NULL.  With ``weight``, each
+    row of ``df`` stands for that many rows (a table already collapsed to counts).
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
+    repeat = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(repeat.cast("long").alias("_cnt"))
+    runtime.ensure_checkpoint_dir(df.sparkSession)
+    counts = counts.checkpoint(eager=True)
+    distinct = counts.limit(map_limit + 1).count()
+    if distinct <= map_limit:
+        probs = ", ".join(repr(float(p)) for p in probabilities)
+        picked = counts.agg(
+            F.coalesce(F.sum("_cnt"), F.lit(0)).alias("n"),
+            F.expr(f"percentile({value}, array({probs}), _cnt)").alias("_q"),
+        )
+        return picked.select("n", *[F.col("_q")[i].alias(f"q_{i}") for i in range(len(probabilities))])
+    return _ranked_quantiles(counts, value, probabilities)
+
+
+def _ranked_quantiles(counts: DataFrame, value: str, probabilities: Sequence[float]) -> DataFrame:
     ranked = with_prefix_sum(counts, [value], "_cnt", "_before")
     n = counts.agg(F.coalesce(F.sum("_cnt"), F.lit(0)).alias("n"))
     positions = []
     for i, p in enumerate(probabilities):
         pos = (F.col("n") - 1) * F.lit(float(p))
-        positions += [
-            pos.alias(f"_pos_{i}"),
-            F.floor(pos).alias(f"_lo_{i}"),
-            F.ceil(pos).alias(f"_hi_{i}"),
-        ]
+        positions += [pos.alias(f"_pos_{i}"), F.floor(pos).alias(f"_lo_{i}"), F.ceil(pos).alias(f"_hi_{i}")]
     targets = n.select("n", *positions)
     joined = ranked.crossJoin(F.broadcast(targets))
     aggs = [F.first("n").alias("n")]
