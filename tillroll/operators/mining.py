@@ -1,9 +1,11 @@
 """Customer mining: features from the stored facts, k-means segments, spend regression, forecast.
 
-Only fitted parameters reach the driver (means, deviations, centres, coefficients); the
-customer table itself stays distributed.  k-means uses MLlib (k-means|| initialisation) and
-is then polished with exact Lloyd steps expressed as DataFrame aggregations, so the returned
-partition is stable: every customer is nearest to its own segment's mean.
+Only fitted parameters reach the driver (means, deviations, centres, coefficients) plus a
+bounded seeding sample; the customer table itself stays distributed.  k-means runs ten
+seeded starts per k at once (each Lloyd step is one aggregation over the customers for all
+starts) and keeps the best; a single k-means|| run can land far above the best partition on
+heavily skewed spend.  Runs end at a stable partition: every customer is nearest to its own
+segment's mean.  The regression uses MLlib's normal-equation solver.
 """
 
 from __future__ import annotations
@@ -12,13 +14,16 @@ import json
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import runtime
 from tillroll.operators.ranking import exact_quantiles, with_global_rank
 
 SEGMENT_FEATURES = ("total_price", "transaction_count")
@@ -26,9 +31,14 @@ REGRESSORS = ("avg_sales", "transaction_count", "purchase_frequency", "time", "m
 TARGET = "total_price"
 SEED = 42
 ELBOW_KS = tuple(range(1, 10))
-# Lloyd steps after MLlib's fit, until the centres stop moving (they usually do within a few).
-POLISH_STEPS = 50
+# Seeded k-means starts per k, Lloyd steps at most, and the centre shift that counts as converged.
+KMEANS_STARTS = 10
+LLOYD_STEPS = 100
 POLISH_TOLERANCE = 1e-12
+# Points drawn (by hashed id) for k-means++ seeding and sample runs on the driver.
+SEEDING_SAMPLE = 20_000
+# Best sample runs per k that are refined on the whole table.
+FINALISTS = 3
 
 
 def customer_features(fact: DataFrame, times: DataFrame) -> DataFrame:
@@ -109,27 +119,136 @@ def nearest(centres: list[tuple[float, ...]], z_cols: list[str]) -> tuple[Column
     return seg, best
 
 
-def _member_means(z: DataFrame, centres: list[tuple[float, ...]], z_cols: list[str]) -> dict[int, tuple]:
-    seg, _ = nearest(centres, z_cols)
-    rows = z.select(seg.alias("_seg"), *z_cols).groupBy("_seg").agg(*[F.avg(c) for c in z_cols]).collect()
-    return {r[0]: tuple(float(v) for v in r[1:]) for r in rows}
+def seed_centres(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ seeding: each next centre drawn with probability proportional to squared distance."""
+    centres = [points[rng.integers(len(points))]]
+    d2 = ((points - centres[0]) ** 2).sum(1)
+    for _ in range(1, k):
+        total = d2.sum()
+        idx = rng.integers(len(points)) if total <= 0 else rng.choice(len(points), p=d2 / total)
+        centres.append(points[idx])
+        d2 = np.minimum(d2, ((points - points[idx]) ** 2).sum(1))
+    return np.array(centres, dtype=float)
+
 
+def seeding_sample(z: DataFrame, z_cols: list[str], seed: int, size: int = SEEDING_SAMPLE) -> np.ndarray:
+    """A bounded sample of points for seeding, chosen by a seeded hash of the customer id.
 
-def polish(z: DataFrame, centres: list[tuple[float, ...]], z_cols: list[str]) -> list[tuple[float, ...]]:
-    """Lloyd steps until each centre is its members' mean; an emptied segment keeps its centre."""
-    for _ in range(POLISH_STEPS):
-        means = _member_means(z, centres, z_cols)
-        moved = [means.get(i, centres[i]) for i in range(len(centres))]
-        shift = max(max(abs(a - b) for a, b in zip(m, c)) for m, c in zip(moved, centres))
+    The choice depends only on the seed and the ids, not on partitioning; at most about
+    ``size`` points reach the driver.
+    """
+    n = z.count()
+    keep = min(1.0, size / max(n, 1))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("customer_id")), F.lit(1_000_000))
+    rows = z.where(bucket < F.lit(int(keep * 1_000_000)) + F.lit(1 if keep >= 1.0 else 0)).select(*z_cols).collect()
+    if not rows:
+        rows = z.select(*z_cols).limit(size).collect()
+    return np.array([[float(v) for v in r] for r in rows], dtype=float)
+
+
+def lloyd(points: np.ndarray, centres: np.ndarray, steps: int = LLOYD_STEPS) -> tuple[np.ndarray, float]:
+    """Lloyd steps on an in-memory sample until the centres are their members' means."""
+    centres = centres.copy()
+    for _ in range(steps):
+        labels = ((points[:, None, :] - centres[None]) ** 2).sum(-1).argmin(1)
+        moved = centres.copy()
+        for s in range(len(centres)):
+            members = points[labels == s]
+            if len(members):
+                moved[s] = members.mean(0)
+        shift = float(np.abs(moved - centres).max())
         centres = moved
         if shift <= POLISH_TOLERANCE:
             break
-    return centres
-
-
-def inertia(z: DataFrame, centres: list[tuple[float, ...]], z_cols: list[str]) -> float:
-    _, dist = nearest(centres, z_cols)
-    return float(z.select(F.sum(dist)).first()[0] or 0.0)
+    labels = ((points[:, None, :] - centres[None]) ** 2).sum(-1).argmin(1)
+    return centres, float(((points - centres[labels]) ** 2).sum())
+
+
+def _cell_sums(z_cols: list[str], runs: dict[int, np.ndarray]):
+    """Per-partition numpy pass: for every run, sums, squared norms and counts per nearest centre."""
+
+    def per_partition(batches):
+        acc: dict[tuple[int, int], list[float]] = {}
+        for pdf in batches:
+            x = pdf[z_cols].to_numpy(dtype=float)
+            sq = (x ** 2).sum(1)
+            for run, centres in runs.items():
+                labels = ((x[:, None, :] - centres[None]) ** 2).sum(-1).argmin(1)
+                for s in np.unique(labels):
+                    m = labels == s
+                    cell = acc.setdefault((run, int(s)), [0.0] * (len(z_cols) + 2))
+                    for j in range(len(z_cols)):
+                        cell[j] += float(x[m, j].sum())
+                    cell[-2] += float(sq[m].sum())
+                    cell[-1] += float(m.sum())
+        rows = [(run, seg, *vals) for (run, seg), vals in acc.items()]
+        cols = ["run", "seg", *[f"_s{j}" for j in range(len(z_cols))], "_sq", "_n"]
+        yield pd.DataFrame(rows, columns=cols)
+
+    return per_partition
+
+
+def multi_start_kmeans(
+    z: DataFrame, z_cols: list[str], ks, seed: int = SEED, starts: int = KMEANS_STARTS, finalists: int = FINALISTS
+) -> dict[int, tuple[list[tuple[float, ...]], float]]:
+    """Best of ``starts`` seeded k-means runs for every k in ``ks``: k → (centres, inertia).
+
+    Every start is seeded with k-means++ and run to convergence on a bounded, id-hashed
+    sample of the points; the best ``finalists`` per k are then refined on the whole table.
+    Each refining Lloyd step is one pass over the partitions (numpy inside the task) and one
+    aggregation of per-(run, segment) sums, squared norms and counts, from which both the new
+    centres and the inertia (squared distances to the members' means) follow.  A run ends
+    when its centres are its members' means.  Runs that leave a segment empty are not chosen
+    while another run uses all k segments.
+    """
+    runtime.ship_with_tasks(__name__)
+    sample = seeding_sample(z, z_cols, seed)
+    rng = np.random.default_rng(seed)
+    runs: dict[int, tuple[int, np.ndarray]] = {}
+    for k in ks:
+        tried = []
+        for _ in range(starts if k > 1 else 1):
+            centres, cost = lloyd(sample, seed_centres(sample, min(k, len(sample)), rng))
+            tried.append((cost, centres))
+        tried.sort(key=lambda t: t[0])
+        for _, centres in tried[:finalists]:
+            runs[len(runs)] = (k, centres)
+    state = {run: {"centres": c, "inertia": math.inf, "sizes": (), "done": False} for run, (_, c) in runs.items()}
+    cols = ", ".join(f"_s{j} double" for j in range(len(z_cols)))
+    schema = f"run int, seg int, {cols}, _sq double, _n double"
+    points = z.select(*z_cols)
+    for _ in range(LLOYD_STEPS):
+        active = {run: st["centres"] for run, st in state.items() if not st["done"]}
+        if not active:
+            break
+        sums = (
+            points.mapInPandas(_cell_sums(z_cols, active), schema)
+            .groupBy("run", "seg")
+            .agg(*[F.sum(f"_s{j}").alias(f"_s{j}") for j in range(len(z_cols))], F.sum("_sq").alias("_sq"), F.sum("_n").alias("_n"))
+            .collect()
+        )
+        cells: dict[int, dict[int, object]] = {}
+        for row in sums:
+            cells.setdefault(row["run"], {})[row["seg"]] = row
+        for run, centres in active.items():
+            st = state[run]
+            means = centres.copy()
+            inertia = 0.0
+            for seg, row in cells.get(run, {}).items():
+                total = np.array([row[f"_s{j}"] for j in range(len(z_cols))], dtype=float)
+                means[seg] = total / row["_n"]
+                inertia += row["_sq"] - float((total ** 2).sum()) / row["_n"]
+            st["sizes"] = tuple(cells.get(run, {}).get(s, {"_n": 0})["_n"] for s in range(len(centres)))
+            st["done"] = float(np.abs(means - centres).max()) <= POLISH_TOLERANCE
+            st["centres"] = means
+            st["inertia"] = max(inertia, 0.0)
+    best: dict[int, tuple[list[tuple[float, ...]], float]] = {}
+    for k in ks:
+        candidates = [state[run] for run, (rk, _) in runs.items() if rk == k]
+        full = [st for st in candidates if all(n > 0 for n in st["sizes"])] or candidates
+        chosen = min(full, key=lambda st: st["inertia"])
+        best[k] = ([tuple(float(v) for v in c) for c in chosen["centres"]], chosen["inertia"])
+    return best
 
 
 @dataclass(frozen=True)
@@ -178,26 +297,14 @@ def distinct_points(z: DataFrame, z_cols: list[str]) -> int:
     return z.select(*z_cols).distinct().count()
 
 
-def fit_kmeans(z: DataFrame, z_cols: list[str], k: int, seed: int = SEED) -> tuple[list[tuple[float, ...]], float]:
-    """k-means centres (polished to a stable partition) and their within-cluster sum of squares."""
-    if k == 1:
-        centre = [tuple(float(v) for v in z.agg(*[F.avg(c) for c in z_cols]).first())]
-        return centre, inertia(z, centre, z_cols)
-    points = VectorAssembler(inputCols=z_cols, outputCol="_features").transform(z)
-    model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-9, featuresCol="_features").fit(points)
-    centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-    centres = polish(z, centres, z_cols)
-    return centres, inertia(z, centres, z_cols)
-
-
 def fit_segments(features: DataFrame, k: int = 3, seed: int = SEED) -> SegmentModel:
     """Standardise spend and line count, fit k-means, number segments by ascending mean spend."""
     scaler = Scaler.fit(features)
     z_cols = _z_cols(scaler)
     z = scaler.transform(features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        k_eff = min(k, distinct_points(z, z_cols))
-        centres, _ = fit_kmeans(z, z_cols, k_eff, seed)
+        k_eff = max(1, min(k, distinct_points(z, z_cols)))
+        centres, _ = multi_start_kmeans(z, z_cols, [k_eff], seed)[k_eff]
         centres = sorted(centres, key=lambda c: c[0])
         return SegmentModel(scaler, tuple(centres))
     finally:
@@ -205,12 +312,15 @@ def fit_segments(features: DataFrame, k: int = 3, seed: int = SEED) -> SegmentMo
 
 
 def elbow(features: DataFrame, ks=ELBOW_KS, seed: int = SEED) -> list[tuple[int, float]]:
+    """Within-cluster sum of squares for each k (k above the number of distinct points skipped)."""
     scaler = Scaler.fit(features)
     z_cols = _z_cols(scaler)
     z = scaler.transform(features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_points = distinct_points(z, z_cols)
-        return [(k, fit_kmeans(z, z_cols, k, seed)[1]) for k in ks if k <= n_points]
+        usable = [k for k in ks if k <= n_points]
+        fitted = multi_start_kmeans(z, z_cols, usable, seed)
+        return [(k, fitted[k][1]) for k in usable]
     finally:
         z.unpersist()
 
