@@ -8,8 +8,10 @@ from pyspark.sql.types import StructType
 from tillroll.schemas import CLEAN_LINES
 
 # Options shared by writer and reader so that every value survives the round trip:
-# quotes inside values are doubled, white space is kept, timestamps keep microseconds.
+# quotes inside values are doubled, white space is kept, timestamps keep microseconds, and
+# NULL is written as \N so that it stays apart from the empty string (written as "").
 CSV_OPTIONS = {
+    "nullValue": "\\N",
     "header": "true",
     "quote": '"',
     "escape": '"',
