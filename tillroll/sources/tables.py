@@ -36,10 +36,22 @@ def normalize_invoice_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Deal the rows over all cores when a table arrives in fewer splits than there are cores.
+
+    A file written as one large row group is read by a single task, and every row-level rule
+    after the scan would run there too.  On inputs that already split this is a no-op.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def read_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw workbook lines with the declared schema; NaN read as NULL."""
     raw = spark.read.schema(schemas.INVOICE_LINES).parquet(table_path(tables_dir, "invoice_lines"))
-    return normalize_invoice_lines(raw)
+    return normalize_invoice_lines(spread_rows(raw))
 
 
 def read_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
