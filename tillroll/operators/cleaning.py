@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tillroll import runtime
 from tillroll.functions import dates, money, text
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.ranking import exact_quantiles
 
 # Cleaning stages in order; each names the rows left after it, and the reason a line left.
@@ -221,9 +222,12 @@ class CleaningRun:
         return with_sale_columns(first_per_key)
 
     # -- tracing what was dropped ---------------------------------------------------------
-    def row_reason(self) -> Column:
-        """The row-level stage at which a raw line leaves, NULL if it reaches the dedup rules."""
-        ts = dates.parse_invoice_ts(F.col("InvoiceDate"))
+    def row_reason(self, ts: Column | None = None) -> Column:
+        """The row-level stage at which a raw line leaves, NULL if it reaches the dedup rules.
+
+        ``ts`` is the parsed sale time when the caller has it as a column already.
+        """
+        ts = ts if ts is not None else dates.parse_invoice_ts(F.col("InvoiceDate"))
         return (
             F.when(~has_keys(), "missing_keys")
             .when(~positive_values(), "positive_values")
@@ -246,7 +250,8 @@ class CleaningRun:
             cand = self.candidates(carry=("file_name", "sheet_row")).checkpoint(eager=True)
 
         def losers(rows: DataFrame, key: tuple[str, ...], reason: str) -> DataFrame:
-            groups = (
+            # Only groups with repeats matter; they are few, so they go to every task when small.
+            groups = broadcast_if_small(
                 rows.groupBy(*key)
                 .agg(F.min("row_id").alias("kept_row_id"), F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1)
@@ -266,9 +271,11 @@ class CleaningRun:
 
     def rejected(self, candidates: DataFrame | None = None) -> DataFrame:
         """Every raw line the job drops, with the first rule that dropped it."""
-        row_level = self.raw.select("row_id", "file_name", "sheet_row", self.row_reason().alias("reason")).where(
-            F.col("reason").isNotNull()
-        )
+        # The date is parsed once in its own projection and then tested twice.
+        parsed = self.raw.withColumn("_ts", dates.parse_invoice_ts(F.col("InvoiceDate")))
+        row_level = parsed.select(
+            "row_id", "file_name", "sheet_row", self.row_reason(F.col("_ts")).alias("reason")
+        ).where(F.col("reason").isNotNull())
         dedup = self.dedup_losses(candidates).select("row_id", "file_name", "sheet_row", "reason")
         return row_level.unionByName(dedup)
 

@@ -1,0 +1,17 @@
+"""Join helpers shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Tables with at most this many rows are broadcast to the other side of a join.
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only when the table is proven to hold at most ``max_rows`` rows.
+
+    Beyond that the planner and adaptive execution choose (sort-merge, split skewed partitions).
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -12,18 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.keys import assign_ids, first_by_row
 
-# Dimensions with at most this many rows are broadcast to the fact build.
-BROADCAST_ROWS = 200_000
 CONFLICT_REASON = "duplicate customer_id"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when the table is proven to hold at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def new_countries(clean: DataFrame, stored: DataFrame) -> DataFrame:
     """Countries named in the clean lines but not stored, ids after the stored maximum by first appearance."""
     seen = clean.where(F.col("Country").isNotNull()).groupBy("Country").agg(F.min("row_id").alias("_first"))
