@@ -98,3 +98,18 @@ def test_zone_free_instants(spark):
     df = spark.createDataFrame([(dt.datetime(2011, 3, 27, 1, 30),)], "t timestamp_ntz")
     back = df.select(dates.instant_to_ntz(dates.ntz_to_instant(F.col("t")))).first()[0]
     assert back == dt.datetime(2011, 3, 27, 1, 30)
+
+
+def test_dashboard_texts(spark):
+    df = spark.createDataFrame([(1234.5, 1234)], "v double, n long")
+    row = df.select(money.currency_text(F.col("v")), money.count_text(F.col("n"))).first()
+    assert tuple(row) == ("$1,234.50", "1,234")
+
+
+def test_split_first_keeps_first_by_order(spark):
+    from tillroll.operators.keys import split_first
+
+    df = spark.createDataFrame([(1, "a", 3), (1, "b", 1), (2, "c", 2), (1, "a", 5)], "k long, v string, row_id long")
+    accepted, rejected = split_first(df, ["k"])
+    assert sorted((r.k, r.v) for r in accepted.collect()) == [(1, "b"), (2, "c")]
+    assert sorted((r.row_id, r.reason) for r in rejected.collect()) == [(3, "duplicate key"), (5, "duplicate key")]

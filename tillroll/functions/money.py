@@ -34,3 +34,13 @@ def order_size(total: Column) -> Column:
 def two_decimals(amount: Column) -> Column:
     """Amount rounded to cents half to even, written with exactly two decimals, no grouping."""
     return F.bround(amount.cast("decimal(38,10)"), 2).cast("decimal(38,2)").cast("string")
+
+
+def currency_text(amount: Column) -> Column:
+    """Dashboard money text: dollar sign, thousands separators, two decimals (``$1,234.50``)."""
+    return F.concat(F.lit("$"), F.format_number(F.bround(amount.cast("decimal(38,10)"), 2).cast("double"), 2))
+
+
+def count_text(n: Column) -> Column:
+    """Dashboard count text with thousands separators (``1,234``)."""
+    return F.format_number(n.cast("long"), 0)

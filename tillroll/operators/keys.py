@@ -32,3 +32,17 @@ def first_by_row(df: DataFrame, key: Sequence[str], values: Sequence[str], order
     """
     first = F.min(F.struct(order, *values)).alias("_first")
     return df.groupBy(*key).agg(first).select(*key, *[F.col(f"_first.{c}").alias(c) for c in (order, *values)])
+
+
+def split_first(df: DataFrame, key: Sequence[str], order: str = "row_id", reason: str = "duplicate key"):
+    """Set-based unique-key check: (accepted, rejected) where each key keeps its first row by ``order``.
+
+    The rejected rows carry ``reason``.  The first row per key comes from a map-side combined
+    aggregation, and rows are matched back on ``order`` (unique), so a hot key is never
+    gathered into one task.
+    """
+    firsts = df.groupBy(*key).agg(F.min(order).alias("_first"))
+    marked = df.join(firsts.select(F.col("_first").alias(order)).withColumn("_keep", F.lit(True)), order, "left")
+    accepted = marked.where(F.col("_keep")).drop("_keep")
+    rejected = marked.where(F.col("_keep").isNull()).drop("_keep").withColumn("reason", F.lit(reason))
+    return accepted, rejected

@@ -105,6 +105,15 @@ def sales_kpis(selected: DataFrame) -> DataFrame:
     )
 
 
+def kpi_texts(kpis: DataFrame) -> DataFrame:
+    """The key figures as the dashboard shows them: ``$1,234.50``, ``1,234`` and ``1,234``."""
+    return kpis.select(
+        money.currency_text(F.col("total_sales")).alias("total_sales"),
+        money.count_text(F.col("orders")).alias("orders"),
+        money.count_text(F.col("customers")).alias("customers"),
+    )
+
+
 def revenue_by_country(selected: DataFrame) -> DataFrame:
     return selected.groupBy("country").agg(F.sum("total_price").alias("revenue"))
 

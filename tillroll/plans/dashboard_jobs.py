@@ -262,8 +262,12 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, **selection) -> Data
         )
 
     kpis = sales.sales_kpis(sel)
+    texts = sales.kpi_texts(kpis)
     bounds = sales.date_bounds(view_rows)
     parts = [
+        long(texts, "total_sales_text", F.col("total_sales"), F.lit(None)),
+        long(texts, "orders_text", F.col("orders"), F.lit(None)),
+        long(texts, "customers_text", F.col("customers"), F.lit(None)),
         long(kpis, "total_sales", F.lit(None), F.col("total_sales")),
         long(kpis, "orders", F.lit(None), F.col("orders")),
         long(kpis, "customers", F.lit(None), F.col("customers")),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll import schemas
+from tillroll import runtime, schemas
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -40,12 +40,16 @@ def spread_rows(df: DataFrame) -> DataFrame:
     """Deal the rows over all cores when a table arrives in fewer splits than there are cores.
 
     A file written as one large row group is read by a single task, and every row-level rule
-    after the scan would run there too.  On inputs that already split this is a no-op.
+    after the scan would run there too (filters are pushed below a plain repartition).  Such an
+    input is repartitioned and checkpointed once, so later scans and rules run on every core.
+    On inputs that already split this is a no-op.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= parallelism:
         return df
-    return df.repartition(parallelism)
+    runtime.ensure_checkpoint_dir(spark)
+    return df.repartition(parallelism).checkpoint(eager=True)
 
 
 def read_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
