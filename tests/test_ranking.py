@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 from tillroll.operators.ranking import exact_quantiles, with_global_rank, with_running
 
 
-def test_global_rank_matches_row_number(spark):
+@pytest.mark.parametrize("small_rows", [0, 100_000])
+def test_global_rank_matches_row_number(spark, small_rows):
     rnd = random.Random(7)
     rows = [(rnd.choice(["a", "b", "10", "9", None]), rnd.randint(0, 50), i) for i in range(3000)]
     df = spark.createDataFrame(rows, "k string, v int, id long").repartition(5)
-    ranked = with_global_rank(df, ["k", "v", "id"], "rk", partitions=6)
+    ranked = with_global_rank(df, ["k", "v", "id"], "rk", partitions=6, small_rows=small_rows)
     expect = df.withColumn("e", F.row_number().over(Window.orderBy("k", "v", "id")))
     joined = ranked.join(expect, "id")
     assert joined.where(F.col("rk") != F.col("e")).count() == 0
     assert ranked.count() == 3000
 
 
-def test_running_max(spark):
+@pytest.mark.parametrize("small_rows", [0, 100_000])
+def test_running_max(spark, small_rows):
     rows = [(i, float(v) if v is not None else None) for i, v in enumerate([3, None, 1, 7, 2, None, 9, 4])]
     df = spark.createDataFrame(rows, "i long, v double")
-    got = {r["i"]: r["m"] for r in with_running(df, ["i"], "v", "m", kind="max", partitions=3).collect()}
+    got = {r["i"]: r["m"] for r in with_running(df, ["i"], "v", "m", kind="max", partitions=3, small_rows=small_rows).collect()}
     assert [got[i] for i in range(8)] == [None, 3.0, 3.0, 3.0, 7.0, 7.0, 7.0, 9.0]
 
 

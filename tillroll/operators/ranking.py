@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from tillroll import runtime
 
+# Up to this many rows, a running total is one ordered window (a bounded single partition).
+SMALL_ORDER_ROWS = 100_000
 _PART = "_range_part"
 _BEFORE_IN_PART = "_before_in_part"
 _PART_TOTAL = "_part_total"
@@ -38,6 +40,7 @@ def with_running(
     out: str,
     kind: str = "sum",
     partitions: int | None = None,
+    small_rows: int = SMALL_ORDER_ROWS,
 ) -> DataFrame:
     """Add ``out`` = the sum (or max) of ``value`` over all rows strictly before this row.
 
@@ -46,7 +49,12 @@ def with_running(
     agg = {"sum": F.sum, "max": F.max}[kind]
     order_cols = [F.col(c) for c in order_by]
     runtime.ensure_checkpoint_dir(df.sparkSession)
-    materialized = df.repartitionByRange(_partitions(df, partitions), *order_cols).checkpoint(eager=True)
+    rows = df.checkpoint(eager=True)
+    if rows.count() <= small_rows:
+        # A proven-small set: one ordered window over it is cheaper than range partitions.
+        before = agg(value).over(Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1))
+        return rows.withColumn(out, F.coalesce(before, F.lit(0)) if kind == "sum" else before)
+    materialized = rows.repartitionByRange(_partitions(df, partitions), *order_cols).checkpoint(eager=True)
     ranged = materialized.withColumn(_PART, F.spark_partition_id())
     in_part = Window.partitionBy(_PART).orderBy(*order_cols)
     ranked = ranged.withColumn(_BEFORE_IN_PART, agg(value).over(in_part.rowsBetween(Window.unboundedPreceding, -1)))
@@ -68,18 +76,27 @@ def with_running(
 
 
 def with_prefix_sum(
-    df: DataFrame, order_by: Sequence[str], weight: str, out: str, partitions: int | None = None
+    df: DataFrame,
+    order_by: Sequence[str],
+    weight: str,
+    out: str,
+    partitions: int | None = None,
+    small_rows: int = SMALL_ORDER_ROWS,
 ) -> DataFrame:
     """Add ``out`` = the sum of ``weight`` over all rows strictly before this row (0 for the first)."""
-    return with_running(df, order_by, weight, out, "sum", partitions)
+    return with_running(df, order_by, weight, out, "sum", partitions, small_rows)
 
 
 def with_global_rank(
-    df: DataFrame, order_by: Sequence[str], out: str = "rank", partitions: int | None = None
+    df: DataFrame,
+    order_by: Sequence[str],
+    out: str = "rank",
+    partitions: int | None = None,
+    small_rows: int = SMALL_ORDER_ROWS,
 ) -> DataFrame:
     """Add a dense 1-based rank in the total order ``order_by`` (which must be unique per row)."""
     one = "_rank_one"
-    ranked = with_prefix_sum(df.withColumn(one, F.lit(1)), order_by, one, out, partitions)
+    ranked = with_prefix_sum(df.withColumn(one, F.lit(1)), order_by, one, out, partitions, small_rows)
     return ranked.withColumn(out, F.col(out) + F.lit(1)).drop(one)
 
 
