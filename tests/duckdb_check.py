@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB running reference SQL over the same Parquet tables."""
+"""Comparing a Spark result with DuckDB running a SQL statement of it over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -14,7 +14,7 @@ from tillroll.functions import dates, text
 from tillroll.operators.cleaning import CleaningRun, fill_descriptions, keyed_lines
 from tillroll.sources.tables import read_invoice_lines, read_table
 
-# Reference SQL (DuckDB) of the cleaning chain over a view ``invoice_lines``; ``final`` holds the
+# DuckDB SQL of the cleaning chain over a view ``invoice_lines``; ``final`` holds the
 # clean lines before the derived columns.  The as-of bound is the current local time.
 CLEANING_CHAIN_SQL = r"""
 WITH raw AS (
