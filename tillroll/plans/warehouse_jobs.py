@@ -231,3 +231,28 @@ FROM new_pairs p JOIN kept k ON p.CustomerID = k.CustomerID
 WHERE p.first_row_id <> k.kept_first
 """
 )
+
+
+# After the dimension loads every clean customer, country, timestamp and code is stored, so a
+# line reaches the facts when its Country and StockCode are present, once per product row of
+# its code (stored codes keep their rows; a new code gets one).
+FACT_REVENUE_RECONCILIATION_SQL = (
+    CLEANING_CHAIN_SQL
+    + """
+, code_rows AS (SELECT stockcode, count(*) AS n FROM product_dimension GROUP BY stockcode),
+lines AS (
+  SELECT c.InvoiceNo, c.Country IS NOT NULL AND c.StockCode IS NOT NULL AS reaches_facts,
+         CAST(round_even(c.Quantity * c.UnitPrice * 100, 0) AS BIGINT) AS cents, coalesce(r.n, 1) AS n
+  FROM clean c LEFT JOIN code_rows r ON c.StockCode = r.stockcode
+  WHERE c.InvoiceNo IS NOT NULL
+), per_invoice AS (
+  SELECT InvoiceNo AS invoice_no, sum(cents) AS line_cents,
+         coalesce(sum(CASE WHEN reaches_facts THEN cents * n END), 0) AS fact_cents,
+         sum(CASE WHEN reaches_facts THEN n ELSE 0 END) - count(*) AS fan_out
+  FROM lines GROUP BY InvoiceNo
+)
+SELECT invoice_no, CAST(line_cents AS DECIMAL(18,2)) / 100 AS line_total,
+       CAST(fact_cents AS DECIMAL(18,2)) / 100 AS fact_total, fan_out, line_cents = fact_cents AS ok
+FROM per_invoice
+"""
+)
