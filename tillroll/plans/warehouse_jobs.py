@@ -256,3 +256,81 @@ SELECT invoice_no, CAST(line_cents AS DECIMAL(18,2)) / 100 AS line_total,
 FROM per_invoice
 """
 )
+
+
+# The dimension loads with this engine's id assignment: countries and products ranked by
+# their first clean line, product variants by the first line of each (code, description,
+# price), timestamps in time order.
+_NEW_COUNTRIES_SQL = """
+, seen_countries AS (SELECT Country, min(row_id) AS first_row FROM clean WHERE Country IS NOT NULL GROUP BY Country),
+countries_after AS (
+  SELECT country_id, country FROM country_dimension
+  UNION ALL
+  SELECT coalesce((SELECT max(country_id) FROM country_dimension), 0) + row_number() OVER (ORDER BY first_row),
+         Country
+  FROM seen_countries WHERE Country NOT IN (SELECT country FROM country_dimension)
+)
+"""
+
+COUNTRY_DIMENSION_LOAD_SQL = CLEANING_CHAIN_SQL + _NEW_COUNTRIES_SQL + "SELECT country_id, country FROM countries_after"
+
+CUSTOMER_DIMENSION_LOAD_SQL = (
+    CLEANING_CHAIN_SQL
+    + _NEW_COUNTRIES_SQL
+    + """
+, first_rows AS (SELECT CustomerID, min(row_id) AS r FROM clean GROUP BY CustomerID),
+new_customers AS (
+  SELECT f.CustomerID, c.Country FROM first_rows f JOIN clean c ON c.row_id = f.r
+  WHERE f.CustomerID NOT IN (SELECT customer_id FROM customer_dimension)
+)
+SELECT customer_id, country_id FROM customer_dimension
+UNION ALL
+SELECT n.CustomerID, k.country_id FROM new_customers n LEFT JOIN countries_after k ON n.Country = k.country
+"""
+)
+
+PRODUCT_DIMENSION_LOAD_SQL = (
+    CLEANING_CHAIN_SQL
+    + """
+, first_rows AS (SELECT StockCode, min(row_id) AS r FROM clean WHERE StockCode IS NOT NULL GROUP BY StockCode),
+new_products AS (
+  SELECT f.StockCode, f.r, c.Description, c.UnitPrice FROM first_rows f JOIN clean c ON c.row_id = f.r
+  WHERE f.StockCode NOT IN (SELECT stockcode FROM product_dimension)
+)
+SELECT product_id, stockcode, description, unit_price FROM product_dimension
+UNION ALL
+SELECT coalesce((SELECT max(product_id) FROM product_dimension), 0) + row_number() OVER (ORDER BY r),
+       StockCode, Description, UnitPrice
+FROM new_products
+"""
+)
+
+PRODUCT_VARIANT_DIMENSION_LOAD_SQL = (
+    CLEANING_CHAIN_SQL
+    + """
+, triples AS (
+  SELECT StockCode, Description, UnitPrice, min(row_id) AS r FROM clean WHERE StockCode IS NOT NULL
+  GROUP BY StockCode, Description, UnitPrice
+)
+SELECT product_id, stockcode, description, unit_price FROM product_dimension
+UNION ALL
+SELECT coalesce((SELECT max(product_id) FROM product_dimension), 0) + row_number() OVER (ORDER BY r),
+       StockCode, Description, UnitPrice
+FROM triples WHERE StockCode NOT IN (SELECT stockcode FROM product_dimension)
+"""
+)
+
+TIME_DIMENSION_LOAD_SQL = (
+    CLEANING_CHAIN_SQL
+    + """
+, new_times AS (
+  SELECT DISTINCT InvoiceDate FROM clean WHERE InvoiceDate NOT IN (SELECT invoice_date FROM time_dimension)
+)
+SELECT time_id, invoice_date, year, month, day FROM time_dimension
+UNION ALL
+SELECT coalesce((SELECT max(time_id) FROM time_dimension), 0) + row_number() OVER (ORDER BY InvoiceDate),
+       InvoiceDate, CAST(year(InvoiceDate) AS INTEGER), CAST(month(InvoiceDate) AS INTEGER),
+       CAST(day(InvoiceDate) AS INTEGER)
+FROM new_times
+"""
+)
