@@ -334,3 +334,55 @@ SELECT coalesce((SELECT max(time_id) FROM time_dimension), 0) + row_number() OVE
 FROM new_times
 """
 )
+
+_LOADED_DIMENSIONS_SQL = (
+    _NEW_COUNTRIES_SQL
+    + """
+, product_firsts AS (SELECT StockCode, min(row_id) AS r FROM clean WHERE StockCode IS NOT NULL GROUP BY StockCode),
+products_after AS (
+  SELECT product_id, stockcode FROM product_dimension
+  UNION ALL
+  SELECT coalesce((SELECT max(product_id) FROM product_dimension), 0) + row_number() OVER (ORDER BY r), StockCode
+  FROM product_firsts WHERE StockCode NOT IN (SELECT stockcode FROM product_dimension)
+),
+new_time_values AS (
+  SELECT DISTINCT InvoiceDate FROM clean WHERE InvoiceDate NOT IN (SELECT invoice_date FROM time_dimension)
+),
+times_after AS (
+  SELECT time_id, invoice_date FROM time_dimension
+  UNION ALL
+  SELECT coalesce((SELECT max(time_id) FROM time_dimension), 0) + row_number() OVER (ORDER BY InvoiceDate), InvoiceDate
+  FROM new_time_values
+),
+built AS (
+  SELECT c.CustomerID AS customer_id, k.country_id, t.time_id, c.InvoiceNo AS invoice_no, p.product_id,
+         sum(c.Quantity) AS quantity,
+         CAST(sum(CAST(round_even(c.Quantity * c.UnitPrice * 100, 0) AS BIGINT)) AS DECIMAL(18,2)) / 100 AS total_price
+  FROM clean c
+  JOIN countries_after k ON c.Country = k.country
+  JOIN products_after p ON c.StockCode = p.stockcode
+  JOIN times_after t ON c.InvoiceDate = t.invoice_date
+  WHERE c.InvoiceNo IS NOT NULL
+  GROUP BY c.CustomerID, k.country_id, t.time_id, c.InvoiceNo, p.product_id
+)
+"""
+)
+
+SALES_FACT_BUILD_SQL = CLEANING_CHAIN_SQL + _LOADED_DIMENSIONS_SQL + "SELECT * FROM built"
+
+LOAD_WAREHOUSE_SQL = (
+    CLEANING_CHAIN_SQL
+    + _LOADED_DIMENSIONS_SQL
+    + """
+SELECT 'country_dimension' AS table_name,
+       (SELECT count(*) FROM countries_after) - (SELECT count(*) FROM country_dimension) AS rows_added
+UNION ALL SELECT 'customer_dimension',
+       (SELECT count(DISTINCT CustomerID) FROM clean WHERE CustomerID NOT IN (SELECT customer_id FROM customer_dimension))
+UNION ALL SELECT 'product_dimension', (SELECT count(*) FROM products_after) - (SELECT count(*) FROM product_dimension)
+UNION ALL SELECT 'time_dimension', (SELECT count(*) FROM new_time_values)
+UNION ALL SELECT 'sales_fact', (
+  SELECT count(*) FROM built b WHERE NOT EXISTS (
+    SELECT 1 FROM sales_fact s WHERE s.customer_id = b.customer_id AND s.country_id = b.country_id
+      AND s.time_id = b.time_id AND s.invoice_no = b.invoice_no AND s.product_id = b.product_id))
+"""
+)
