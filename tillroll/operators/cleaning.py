@@ -280,11 +280,35 @@ class CleaningRun:
         return row_level.unionByName(dedup)
 
     def funnel(self, rejected: DataFrame | None = None) -> DataFrame:
-        """Rows left after each stage, from the raw count and the drops per reason."""
+        """Rows left after each stage, from the raw count and the drops per reason.
+
+        Without a written reject table the drops are counted directly: row-level reasons in one
+        aggregation over the raw lines, and each dedup rule as the difference between the rows
+        before it and its groups, so no line is matched back to its group.
+        """
         spark = self.raw.sparkSession
-        rejected = rejected if rejected is not None else self.rejected()
         stage_order = spark.createDataFrame(list(enumerate(STAGES)), "stage_idx int, stage string")
-        drops = rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("dropped"))
+        if rejected is not None:
+            drops = rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("dropped"))
+        else:
+            parsed = self.raw.withColumn("_ts", dates.parse_invoice_ts(F.col("InvoiceDate")))
+            by_reason = parsed.groupBy(self.row_reason(F.col("_ts")).alias("reason")).agg(
+                F.count(F.lit(1)).alias("dropped")
+            )
+            distinct_lines = self.candidates().groupBy(*LINE_COLUMNS).agg(F.min("row_id").alias("row_id"))
+            n_distinct = distinct_lines.agg(F.count(F.lit(1)).alias("_d1"))
+            n_final = distinct_lines.groupBy(*SALE_KEY).agg(F.count(F.lit(1))).agg(F.count(F.lit(1)).alias("_d2"))
+            n_cand = by_reason.where(F.col("reason").isNull()).agg(F.coalesce(F.sum("dropped"), F.lit(0)).alias("_c"))
+            counts = n_cand.crossJoin(n_distinct).crossJoin(n_final)
+            dedup = counts.select(
+                F.explode(
+                    F.array(
+                        F.struct(F.lit("identical_rows").alias("reason"), (F.col("_c") - F.col("_d1")).alias("dropped")),
+                        F.struct(F.lit("key_dedup").alias("reason"), (F.col("_d1") - F.col("_d2")).alias("dropped")),
+                    )
+                ).alias("_r")
+            ).select("_r.reason", "_r.dropped")
+            drops = by_reason.where(F.col("reason").isNotNull()).unionByName(dedup)
         drops = drops.join(F.broadcast(stage_order.withColumnRenamed("stage", "reason")), "reason").select(
             F.col("stage_idx").alias("drop_idx"), "dropped"
         )
