@@ -94,6 +94,8 @@ def test_holdout_split_exact_and_stable(spark):
     a = {r.customer_id: r.is_test for r in mining.holdout_split(f).collect()}
     b = {r.customer_id: r.is_test for r in mining.holdout_split(f.repartition(5)).collect()}
     assert sum(a.values()) == 4 and a == b
+    ten = features_of(spark, [(i, i) for i in range(1, 11)])
+    assert sum(r.is_test for r in mining.holdout_split(ten).collect()) == 3
 
 
 def test_regression_matches_normal_equations(spark):

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import math
 from dataclasses import dataclass
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -367,7 +368,9 @@ def holdout_split(features: DataFrame, test_size: float = 0.3, seed: int = SEED)
     """customer_id and is_test: exactly ceil(test_size · n) customers, chosen by seed and id alone."""
     keyed = features.select("customer_id", F.xxhash64(F.lit(seed), F.col("customer_id")).alias("_h"))
     ranked = with_global_rank(keyed, ["_h", "customer_id"], "_rank")
-    n_test = features.agg(F.ceil(F.count(F.lit(1)) * F.lit(test_size)).alias("_n_test"))
+    # Exact decimal arithmetic: ceil(0.3 × 10) is 3, not 4 as in binary floating point.
+    share = F.lit(Decimal(repr(test_size))).cast("decimal(20,10)")
+    n_test = features.agg(F.ceil(F.count(F.lit(1)).cast("decimal(20,0)") * share).alias("_n_test"))
     return ranked.crossJoin(F.broadcast(n_test)).select(
         "customer_id", (F.col("_rank") <= F.col("_n_test")).alias("is_test")
     )

@@ -274,6 +274,8 @@ def refresh_segments(spark: SparkSession, tables_dir: str, model_path: str | Non
         )
         earlier_times = times.crossJoin(F.broadcast(last_month)).where(F.to_date("invoice_date") < F.col("_m")).drop("_m")
         earlier = mining.customer_features(fact, earlier_times)
+        if earlier.isEmpty():
+            earlier = current
         model_path = f"{runtime.new_work_dir(spark, 'segments')}/segment_model"
         mining.fit_segments(earlier).save(spark, model_path)
     return SegmentModel.load(spark, model_path).assign(current)
