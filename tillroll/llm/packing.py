@@ -8,6 +8,7 @@ s … s + k − 1 at offset o".  Each piece then finds its place by its rank wit
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import zlib
@@ -16,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,44 +28,32 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 # Ranks within a length are counted bucket by bucket, so that a frequent length is spread out.
 RANK_BUCKETS = 512
-# Distinct words whose ids a worker remembers at a time.
-REMEMBERED_WORDS = 400_000
 
-# Here a text can't be cut before each space: the space lies inside a longer run of white space.
-_INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+# How the byte-level vocabulary splits a text before it merges bytes.
+SPLIT_PATTERN = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+)
 
 
-class WordEncoder:
-    """Token ids of texts, as little-endian unsigned 32-bit bytes, by a byte-level BPE file.
+def load_encoder(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE tokenizer of a rank file: a base64 token and its id per line."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    Such a tokenizer never merges across the space before a word, so a text's ids are those of
-    its space-led words in turn, and words that were seen before need no encoding.  Texts with
-    spaces inside longer white space are encoded whole.
-    """
-
-    def __init__(self, path: str, room: int = REMEMBERED_WORDS):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.room = room
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(found.ids, dtype="<u4").tobytes()
 
-    def __call__(self, text: str) -> bytes:
-        if _INNER_SPACE.search(text):
-            return next(self._encode([text]))
-        first, *rest = text.split(" ")
-        if len(self.known) > self.room:
-            self.known.clear()
-        new = [w for w in set(rest) if w not in self.known]
-        *ids, head = self._encode([*[" " + w for w in new], first])
-        self.known.update(zip(new, ids))
-        return head + b"".join(map(self.known.__getitem__, rest))
+def token_ids(encoder: tiktoken.Encoding, text: str) -> bytes:
+    """A text's ids as little-endian unsigned 32-bit numbers."""
+    try:
+        found = [encoder.encode_to_numpy(text)]
+    except ValueError:  # the pattern's engine gives up on white space of a million characters
+        found, at = [], 0
+        for run in re.finditer(r"\s{10000,}", text):
+            end = run.end() - (run.end() < len(text))  # the last blank goes with the next word
+            found += [encoder.encode_to_numpy(text[at : run.start()]), encoder._encode_single_piece(text[run.start() : end])]
+            at = end
+        found.append(encoder.encode_to_numpy(text[at:]))
+    return b"".join(np.asarray(ids, "<u4").tobytes() for ids in found)
 
 
 def pieces_of(ids: bytes, limit: int) -> Iterator[tuple[int, int, int, int]]:
@@ -80,12 +70,13 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, limit: int = SEQUENCE
     """``doc_id, piece, start, length, ids_crc32`` of every document; a NULL text counts as empty."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(tokenizer_path)
+        encoder = load_encoder(tokenizer_path)
         end = END_ID.to_bytes(4, "little")
         for batch in batches:
             rows, found = [], []
             for row, text in enumerate(batch.column(1)):
-                for piece in pieces_of(encode(text.as_py() or "") + end, limit):
+                ids = token_ids(encoder, text.as_py() or "")
+                for piece in pieces_of(ids + end, limit):
                     rows.append(row)
                     found.append(piece)
             columns = list(zip(*found)) or [(), (), (), ()]
@@ -175,7 +166,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, limit: int = SEQUENCE_T
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 1024 tokens."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack_documents(read_documents(spark, tables_dir), path)
 
 
