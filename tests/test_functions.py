@@ -113,3 +113,26 @@ def test_split_first_keeps_first_by_order(spark):
     accepted, rejected = split_first(df, ["k"])
     assert sorted((r.k, r.v) for r in accepted.collect()) == [(1, "b"), (2, "c")]
     assert sorted((r.row_id, r.reason) for r in rejected.collect()) == [(3, "duplicate key"), (5, "duplicate key")]
+
+
+def test_times_ignore_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # 2011-03-13 02:30 doesn't exist there
+    try:
+        row = spark.sql("SELECT TIMESTAMP_NTZ'2011-03-13 02:30:00.25' AS t").select(
+            F.unix_micros(dates.ntz_to_instant(F.col("t"))).alias("micros"),
+            (dates.instant_to_ntz(dates.ntz_to_instant(F.col("t"))) == F.col("t")).alias("back"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (row["micros"], row["back"]) == (1_299_983_400_250_000, True)
+
+
+def test_a_date_with_a_trailing_newline_is_not_a_date(spark):
+    cells = spark.createDataFrame([("2011-05-01 10:00:00\n",), ("5/1/2011 10:00\n",), ("5/1/2011 10:00",)], "c string")
+    assert [r[0] is None for r in cells.select(dates.parse_invoice_ts(F.col("c"))).collect()] == [True, True, False]
+
+
+def test_title_case_is_stable_for_dotted_capital_i(spark):
+    assert text.title_case_text("AİB") == text.title_case_text(text.title_case_text("AİB")) == "Aib"
+    assert spark.createDataFrame([("AİB",)], "c string").select(text.title_case(F.col("c"))).first()[0] == "Aib"

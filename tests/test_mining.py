@@ -133,3 +133,22 @@ def test_refresh_uses_stored_model(spark, tmp_path):
     moved = features_of(spark, [(100, 5), (110, 6), (1000, 50), (1100, 55), (5000, 300), (99999, 9999)])
     seg = {r.customer_id: r.segment for r in loaded.assign(moved).collect()}
     assert seg[6] == 2 and seg[1] == 0
+
+
+def test_segments_use_all_customers_in_any_order(spark):
+    ids = spark.range(30_000).withColumnRenamed("id", "customer_id")
+    spread = F.pmod(F.xxhash64("customer_id"), F.lit(1000)) / 1000.0
+    far = F.col("customer_id") < 6
+    features = ids.select(
+        "customer_id",
+        F.when(far, 5000 + spread).when(F.col("customer_id") % 2 == 0, 100 + spread).otherwise(10 + spread).alias("total_price"),
+        F.when(far, 400).when(F.col("customer_id") % 2 == 0, 30).otherwise(2).alias("transaction_count"),
+    )
+
+    def segments(rows):
+        found = mining.fit_segments(rows, 3).assign(rows).collect()
+        return sorted((r["customer_id"], r["segment"], round(r["distance"], 9)) for r in found)
+
+    first = segments(features)
+    assert {i for i, s, _ in first if s == 2} == set(range(6))
+    assert first == segments(features.repartition(13).orderBy(F.desc("customer_id")))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 # The three date-time layouts the workbooks use, matched on the whole cell text:
 # yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm:ss and M/d/yyyy H:mm (month first).
-ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
-US_DATE_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+US_DATE_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
 
 # Earliest sale date the cleaning job accepts.
 WINDOW_START = "2010-01-01 00:00:00"
@@ -63,8 +63,9 @@ def month_label(d: Column) -> Column:
 
 def ntz_to_instant(ts: Column) -> Column:
     """A zone-less timestamp read as UTC, as an instant (TIMESTAMP): no session zone or DST applies."""
-    micros = F.timestamp_diff("MICROSECOND", ntz_literal("1970-01-01 00:00:00"), ts)
-    return F.timestamp_micros(micros)
+    minutes = (F.unix_date(F.to_date(ts)).cast("long") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    micros = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return F.timestamp_micros(minutes * 60_000_000 + micros)
 
 
 def instant_to_ntz(ts: Column) -> Column:

@@ -44,13 +44,14 @@ def title_case_text(s: str) -> str:
     """Capitalise the first letter of every run of letters and lower-case the rest of the run.
 
     Any non-letter starts a new word: ``JACK'S T-LIGHT 3D`` becomes ``Jack'S T-Light 3D``.
-    The first letter takes its title-case form (``ß`` gives ``Ss``), so normalising twice
-    changes nothing.
+    The first letter takes its title-case form (``ß`` gives ``Ss``), and ``İ`` becomes a plain
+    ``i`` inside a word (its full lower-case form ends with a mark that isn't a letter), so
+    normalising twice changes nothing.
     """
     parts = []
     for is_letter, run in itertools.groupby(s, key=str.isalpha):
         chunk = "".join(run)
-        parts.append(chunk[0].title() + chunk[1:].lower() if is_letter else chunk)
+        parts.append(chunk[0].title() + chunk[1:].replace("İ", "i").lower() if is_letter else chunk)
     return "".join(parts)
 
 
@@ -84,7 +85,7 @@ def title_case(c: Column) -> Column:
         runs,
         lambda r: F.when(
             r.rlike(r"^\p{L}"),
-            F.concat(F.initcap(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
+            F.concat(F.initcap(F.substring(r, 1, 1)), F.lower(F.replace(F.substring(r, 2, 1 << 30), F.lit("İ"), F.lit("i")))),
         ).otherwise(r),
     )
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))

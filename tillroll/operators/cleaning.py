@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from tillroll import runtime
 from tillroll.functions import dates, money, text
-from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.ranking import exact_quantiles
 
 # Cleaning stages in order; each names the rows left after it, and the reason a line left.
@@ -195,30 +194,36 @@ class CleaningRun:
         return quartile_fence(inside, "UnitPrice", weight="_rows")
 
     # -- the cleaning chain ---------------------------------------------------------------
-    def candidates(self, carry: tuple[str, ...] = ()) -> DataFrame:
-        """Lines that pass every row-level rule (steps 1–6), before both dedup rules."""
+    def candidates(self, carry: tuple[str, ...] = (), normalized: bool = True) -> DataFrame:
+        """Lines that pass every row-level rule (steps 1–6), before both dedup rules.
+
+        Without ``normalized`` descriptions stay as typed, for rules that don't compare them.
+        """
         filled = fill_descriptions(keyed_lines(self.raw))
         kept = filled.where(
             positive_values()
             & self.quantity_fence.admits(F.col("Quantity"))
             & self.price_fence.admits(F.col("UnitPrice"))
         )
-        parsed = kept.withColumn("Description", text.normalize_description(F.col("Description"))).withColumn(
-            "InvoiceDate", dates.parse_invoice_ts(F.col("InvoiceDate"))
-        )
+        if normalized:
+            kept = kept.withColumn("Description", text.normalize_description(F.col("Description")))
+        parsed = kept.withColumn("InvoiceDate", dates.parse_invoice_ts(F.col("InvoiceDate")))
         dated = parsed.where(dates.in_window(F.col("InvoiceDate"), self.as_of))
         return dated.select("row_id", *LINE_COLUMNS, *carry)
 
     def clean(self, candidates: DataFrame | None = None) -> DataFrame:
-        """The clean sales lines: one row per surviving raw line, ``row_id`` kept."""
-        cand = candidates if candidates is not None else self.candidates()
-        distinct_lines = cand.groupBy(*LINE_COLUMNS).agg(F.min("row_id").alias("row_id"))
+        """The clean sales lines: one row per surviving raw line, ``row_id`` kept.
+
+        Identical lines share their sale key, so keeping the first line of each key drops them
+        too, and only the lines that stay have their descriptions normalised.
+        """
+        lines = candidates if candidates is not None else self.candidates(normalized=False)
         rest = [c for c in LINE_COLUMNS if c not in SALE_KEY]
         first_per_key = (
-            distinct_lines.groupBy(*SALE_KEY)
-            .agg(F.min(F.struct("row_id", *rest)).alias("_first"))
-            .select(*SALE_KEY, "_first.*")
+            lines.groupBy(*SALE_KEY).agg(F.min(F.struct("row_id", *rest)).alias("_first")).select(*SALE_KEY, "_first.*")
         )
+        if candidates is None:
+            first_per_key = first_per_key.withColumn("Description", text.normalize_description(F.col("Description")))
         return with_sale_columns(first_per_key)
 
     # -- tracing what was dropped ---------------------------------------------------------
@@ -250,8 +255,8 @@ class CleaningRun:
             cand = self.candidates(carry=("file_name", "sheet_row")).checkpoint(eager=True)
 
         def losers(rows: DataFrame, key: tuple[str, ...], reason: str) -> DataFrame:
-            # Only groups with repeats matter; they are few, so they go to every task when small.
-            groups = broadcast_if_small(
+            # Only groups with repeats matter; adaptive execution broadcasts them if they are small.
+            groups = (
                 rows.groupBy(*key)
                 .agg(F.min("row_id").alias("kept_row_id"), F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1)

@@ -32,14 +32,9 @@ REGRESSORS = ("avg_sales", "transaction_count", "purchase_frequency", "time", "m
 TARGET = "total_price"
 SEED = 42
 ELBOW_KS = tuple(range(1, 10))
-# Seeded k-means starts per k, Lloyd steps at most, and the centre shift that counts as converged.
+# Seeded k-means starts per k, and the centre shift below which no assignment has changed.
 KMEANS_STARTS = 10
-LLOYD_STEPS = 100
-POLISH_TOLERANCE = 1e-12
-# Points drawn (by hashed id) for k-means++ seeding and sample runs on the driver.
-SEEDING_SAMPLE = 20_000
-# Best sample runs per k that are refined on the whole table.
-FINALISTS = 3
+SAME_CENTRE = 1e-12
 
 
 def customer_features(fact: DataFrame, times: DataFrame) -> DataFrame:
@@ -57,7 +52,8 @@ def customer_features(fact: DataFrame, times: DataFrame) -> DataFrame:
         F.min("invoice_date").alias("first_purchase"),
         F.max("invoice_date").alias("last_purchase"),
     )
-    days = F.expr("timestampdiff(DAY, first_purchase, last_purchase)")
+    # The difference of zone-less times has no time zone either, so no clock change counts.
+    days = F.expr("extract(DAY FROM last_purchase - first_purchase)")
     lifetime = F.when(days == 0, F.lit(1)).otherwise(days).cast("long")
     return per_customer.select(
         "customer_id",
@@ -120,49 +116,28 @@ def nearest(centres: list[tuple[float, ...]], z_cols: list[str]) -> tuple[Column
     return seg, best
 
 
-def seed_centres(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding: each next centre drawn with probability proportional to squared distance."""
-    centres = [points[rng.integers(len(points))]]
-    d2 = ((points - centres[0]) ** 2).sum(1)
-    for _ in range(1, k):
-        total = d2.sum()
-        idx = rng.integers(len(points)) if total <= 0 else rng.choice(len(points), p=d2 / total)
-        centres.append(points[idx])
-        d2 = np.minimum(d2, ((points - points[idx]) ** 2).sum(1))
-    return np.array(centres, dtype=float)
+def seed_centres(z: DataFrame, z_cols: list[str], count: int, starts: int, seed: int) -> list[np.ndarray]:
+    """``starts`` lists of ``count`` k-means++ centres, drawn from all points.
 
-
-def seeding_sample(z: DataFrame, z_cols: list[str], seed: int, size: int = SEEDING_SAMPLE) -> np.ndarray:
-    """A bounded sample of points for seeding, chosen by a seeded hash of the customer id.
-
-    The choice depends only on the seed and the ids, not on partitioning; at most about
-    ``size`` points reach the driver.
+    Each next centre is drawn with probability proportional to the squared distance to the centres
+    before it.  The draw is an exponential race: every point gets a waiting time from a hash of
+    its customer id, divided by its weight, and the first one wins.  So it needs one aggregation
+    for all starts and doesn't depend on the order or partitioning of the rows.
     """
-    n = z.count()
-    keep = min(1.0, size / max(n, 1))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("customer_id")), F.lit(1_000_000))
-    rows = z.where(bucket < F.lit(int(keep * 1_000_000)) + F.lit(1 if keep >= 1.0 else 0)).select(*z_cols).collect()
-    if not rows:
-        rows = z.select(*z_cols).limit(size).collect()
-    return np.array([[float(v) for v in r] for r in rows], dtype=float)
-
-
-def lloyd(points: np.ndarray, centres: np.ndarray, steps: int = LLOYD_STEPS) -> tuple[np.ndarray, float]:
-    """Lloyd steps on an in-memory sample until the centres are their members' means."""
-    centres = centres.copy()
-    for _ in range(steps):
-        labels = ((points[:, None, :] - centres[None]) ** 2).sum(-1).argmin(1)
-        moved = centres.copy()
-        for s in range(len(centres)):
-            members = points[labels == s]
-            if len(members):
-                moved[s] = members.mean(0)
-        shift = float(np.abs(moved - centres).max())
-        centres = moved
-        if shift <= POLISH_TOLERANCE:
-            break
-    labels = ((points[:, None, :] - centres[None]) ** 2).sum(-1).argmin(1)
-    return centres, float(((points - centres[labels]) ** 2).sum())
+    chosen: list[list[tuple[float, ...]]] = [[] for _ in range(starts)]
+    for step in range(count):
+        winners = []
+        for start, centres in enumerate(chosen):
+            weight = nearest(centres, z_cols)[1] if centres else F.lit(1.0)
+            draw = F.xxhash64(F.lit(seed), F.lit(start), F.lit(step), F.col("customer_id"))
+            uniform = (F.shiftrightunsigned(draw, 11).cast("double") + 0.5) / F.lit(float(2**53))
+            # Points on a centre can't win while any other point is left.
+            wait = F.when(weight > 0, -F.log(uniform) / weight).otherwise(F.lit(math.inf))
+            winners.append(F.min(F.struct(wait.alias("wait"), "customer_id", *z_cols)).alias(f"start_{start}"))
+        row = z.agg(*winners).first()
+        for start, centres in enumerate(chosen):
+            centres.append(tuple(float(row[start][c]) for c in z_cols))
+    return [np.array(centres, dtype=float) for centres in chosen]
 
 
 def _cell_sums(z_cols: list[str], runs: dict[int, np.ndarray]):
@@ -190,38 +165,31 @@ def _cell_sums(z_cols: list[str], runs: dict[int, np.ndarray]):
 
 
 def multi_start_kmeans(
-    z: DataFrame, z_cols: list[str], ks, seed: int = SEED, starts: int = KMEANS_STARTS, finalists: int = FINALISTS
+    z: DataFrame, z_cols: list[str], ks, seed: int = SEED, starts: int = KMEANS_STARTS
 ) -> dict[int, tuple[list[tuple[float, ...]], float]]:
     """Best of ``starts`` seeded k-means runs for every k in ``ks``: k → (centres, inertia).
 
-    Every start is seeded with k-means++ and run to convergence on a bounded, id-hashed
-    sample of the points; the best ``finalists`` per k are then refined on the whole table.
-    Each refining Lloyd step is one pass over the partitions (numpy inside the task) and one
-    aggregation of per-(run, segment) sums, squared norms and counts, from which both the new
-    centres and the inertia (squared distances to the members' means) follow.  A run ends
-    when its centres are its members' means.  Runs that leave a segment empty are not chosen
-    while another run uses all k segments.
+    All starts are seeded from the whole table and refined on it.  Each Lloyd step is one pass
+    over the partitions (numpy inside the task) for all runs together, and one aggregation of
+    per-(run, segment) sums, squared norms and counts, from which both the new centres and the
+    inertia (squared distances to the members' means) follow.  A run ends when no customer
+    changes segment, so its centres are its members' means.  Runs that leave a segment empty are
+    not chosen while another run uses all k segments.
     """
     runtime.ship_with_tasks(__name__)
-    sample = seeding_sample(z, z_cols, seed)
-    rng = np.random.default_rng(seed)
+    if not ks:
+        return {}
+    seeds = seed_centres(z, z_cols, max(ks), starts, seed)
     runs: dict[int, tuple[int, np.ndarray]] = {}
     for k in ks:
-        tried = []
-        for _ in range(starts if k > 1 else 1):
-            centres, cost = lloyd(sample, seed_centres(sample, min(k, len(sample)), rng))
-            tried.append((cost, centres))
-        tried.sort(key=lambda t: t[0])
-        for _, centres in tried[:finalists]:
-            runs[len(runs)] = (k, centres)
+        # With one centre every start ends at the mean.
+        for centres in seeds[: starts if k > 1 else 1]:
+            runs[len(runs)] = (k, centres[:k])
     state = {run: {"centres": c, "inertia": math.inf, "sizes": (), "done": False} for run, (_, c) in runs.items()}
     cols = ", ".join(f"_s{j} double" for j in range(len(z_cols)))
     schema = f"run int, seg int, {cols}, _sq double, _n double"
     points = z.select(*z_cols)
-    for _ in range(LLOYD_STEPS):
-        active = {run: st["centres"] for run, st in state.items() if not st["done"]}
-        if not active:
-            break
+    while active := {run: st["centres"] for run, st in state.items() if not st["done"]}:
         sums = (
             points.mapInPandas(_cell_sums(z_cols, active), schema)
             .groupBy("run", "seg")
@@ -240,14 +208,15 @@ def multi_start_kmeans(
                 means[seg] = total / row["_n"]
                 inertia += row["_sq"] - float((total ** 2).sum()) / row["_n"]
             st["sizes"] = tuple(cells.get(run, {}).get(s, {"_n": 0})["_n"] for s in range(len(centres)))
-            st["done"] = float(np.abs(means - centres).max()) <= POLISH_TOLERANCE
+            st["done"] = float(np.abs(means - centres).max()) <= SAME_CENTRE
             st["centres"] = means
             st["inertia"] = max(inertia, 0.0)
     best: dict[int, tuple[list[tuple[float, ...]], float]] = {}
     for k in ks:
         candidates = [state[run] for run, (rk, _) in runs.items() if rk == k]
         full = [st for st in candidates if all(n > 0 for n in st["sizes"])] or candidates
-        chosen = min(full, key=lambda st: st["inertia"])
+        # Runs that end alike differ in the last digits only; the first of them is taken.
+        chosen = min(full, key=lambda st: float(f"{st['inertia']:.9g}"))
         best[k] = ([tuple(float(v) for v in c) for c in chosen["centres"]], chosen["inertia"])
     return best
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import dates, money
@@ -138,6 +138,11 @@ def daily_sales(selected: DataFrame) -> DataFrame:
     return selected.groupBy("invoice_date").agg(F.sum("total_price").alias("revenue")).orderBy("invoice_date")
 
 
+def exact_total() -> Column:
+    """Revenue added up in decimals, so that equal totals are equal and ties go by the key."""
+    return F.sum(F.col("total_price").cast("decimal(20,4)")).cast("double")
+
+
 def _ranked_top(totals: DataFrame, key: str, n: int) -> DataFrame:
     """The n rows with the highest ``total_price``, ties to the smaller key; rank 1..n."""
     top = totals.orderBy(F.desc("total_price"), F.asc(key)).limit(n)
@@ -149,13 +154,13 @@ def top_products(selected: DataFrame, n: int = TOP_N) -> DataFrame:
     totals = (
         selected.where(F.col("product_description").isNotNull())
         .groupBy("product_description")
-        .agg(F.sum("total_price").alias("total_price"))
+        .agg(exact_total().alias("total_price"))
     )
     return _ranked_top(totals, "product_description", n).select("rank", "product_description", "total_price")
 
 
 def top_customers(selected: DataFrame, n: int = TOP_N) -> DataFrame:
-    totals = selected.groupBy("customer_id").agg(F.sum("total_price").alias("total_price"))
+    totals = selected.groupBy("customer_id").agg(exact_total().alias("total_price"))
     return _ranked_top(totals, "customer_id", n).select(
         "rank", "customer_id", "total_price", money.two_decimals(F.col("total_price")).alias("total_price_text")
     )
@@ -165,7 +170,7 @@ def top_products_by_country(selected: DataFrame, n: int = TOP_N) -> DataFrame:
     totals = (
         selected.where(F.col("product_description").isNotNull())
         .groupBy("country", "product_description")
-        .agg(F.sum("total_price").alias("total_price"))
+        .agg(exact_total().alias("total_price"))
     )
     order = Window.partitionBy("country").orderBy(F.desc("total_price"), F.asc("product_description"))
     return (
