@@ -116,28 +116,46 @@ def nearest(centres: list[tuple[float, ...]], z_cols: list[str]) -> tuple[Column
     return seg, best
 
 
+def _uniform(ids: np.ndarray, seed: int) -> np.ndarray:
+    """A number in (0, 1) for each id, from a mixing hash (splitmix64) of the id and the seed."""
+    x = ids.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)).astype(float) / 2**53 + 2.0**-54
+
+
 def seed_centres(z: DataFrame, z_cols: list[str], count: int, starts: int, seed: int) -> list[np.ndarray]:
     """``starts`` lists of ``count`` k-means++ centres, drawn from all points.
 
     Each next centre is drawn with probability proportional to the squared distance to the centres
     before it.  The draw is an exponential race: every point gets a waiting time from a hash of
-    its customer id, divided by its weight, and the first one wins.  So it needs one aggregation
-    for all starts and doesn't depend on the order or partitioning of the rows.
+    its customer id, divided by its weight, and the first one wins.  So one pass draws for all
+    starts, and the order and partitioning of the rows don't matter.
     """
-    chosen: list[list[tuple[float, ...]]] = [[] for _ in range(starts)]
+    chosen = [np.empty((0, len(z_cols))) for _ in range(starts)]
+
+    def race(step: int):
+        def per_partition(batches):
+            for pdf in batches:
+                x, ids = pdf[z_cols].to_numpy(dtype=float), pdf["customer_id"].to_numpy()
+                for start, centres in enumerate(chosen if len(x) else []):
+                    weight = ((x[:, None] - centres[None]) ** 2).sum(-1).min(1) if step else np.ones(len(x))
+                    wait = -np.log(_uniform(ids, (seed * starts + start) * count + step))
+                    # Points on a centre can't win while any other point is left.
+                    wait = np.divide(wait, weight, out=np.full(len(x), np.inf), where=weight > 0)
+                    first = np.lexsort((ids, wait))[0]
+                    yield pd.DataFrame([(start, wait[first], ids[first], *x[first])], columns=["start", "wait", "id", *z_cols])
+
+        return per_partition
+
+    schema = "start int, wait double, id long, " + ", ".join(f"{c} double" for c in z_cols)
     for step in range(count):
-        winners = []
-        for start, centres in enumerate(chosen):
-            weight = nearest(centres, z_cols)[1] if centres else F.lit(1.0)
-            draw = F.xxhash64(F.lit(seed), F.lit(start), F.lit(step), F.col("customer_id"))
-            uniform = (F.shiftrightunsigned(draw, 11).cast("double") + 0.5) / F.lit(float(2**53))
-            # Points on a centre can't win while any other point is left.
-            wait = F.when(weight > 0, -F.log(uniform) / weight).otherwise(F.lit(math.inf))
-            winners.append(F.min(F.struct(wait.alias("wait"), "customer_id", *z_cols)).alias(f"start_{start}"))
-        row = z.agg(*winners).first()
-        for start, centres in enumerate(chosen):
-            centres.append(tuple(float(row[start][c]) for c in z_cols))
-    return [np.array(centres, dtype=float) for centres in chosen]
+        winners = z.select("customer_id", *z_cols).mapInPandas(race(step), schema)
+        first = winners.groupBy("start").agg(F.min(F.struct("wait", "id", *z_cols)).alias("first")).collect()
+        for row in first:
+            centre = [[row["first"][c] for c in z_cols]]
+            chosen[row["start"]] = np.concatenate([chosen[row["start"]], np.array(centre, dtype=float)])
+    return chosen
 
 
 def _cell_sums(z_cols: list[str], runs: dict[int, np.ndarray]):
