@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import runtime
-from tillroll.llm.text import read_documents
+from tillroll.llm.text import hashed_sample, read_documents
 
 TABLES = 2
 PROJECTIONS = 8
@@ -140,7 +140,7 @@ def _best(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _fit(index: DataFrame, queries: DataFrame, count: int) -> ProbeIndex | None:
     """Draw the tables, list the occupied buckets and measure how deep queries must look."""
-    sample = queries.orderBy("key").limit(SAMPLE_QUERIES).toPandas()
+    sample = hashed_sample(queries, "key", SAMPLE_QUERIES).toPandas().sort_values("key", ignore_index=True)
     if sample.empty:
         return None
     asked, keys = _matrix(sample["vector"]), sample["key"].to_numpy()

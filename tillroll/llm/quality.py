@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import runtime
-from tillroll.llm.text import read_documents, utf8
+from tillroll.llm.text import hashed_sample, read_documents, utf8
 
 SLOTS = 8192
 GAP = SLOTS  # stands between texts: it adds nothing to its neighbours, and its own sums are dropped
@@ -30,7 +30,7 @@ FEATURES = 2 * DIMENSIONS + 2
 INDEX_ENTRIES = 2  # non-zero entries of an index vector
 WINDOW = 2  # neighbours on each side
 HIDDEN = 48
-# The network is fitted on at most this many labelled documents, those with the smallest hashed ids.
+# The network is fitted on about this many labelled documents at most, chosen by hashed id.
 LABELLED_DOCUMENTS = 20_000
 THRESHOLD = 0.3
 SEED = 17
@@ -216,13 +216,12 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """
     vectors = word_vectors(docs)
     known = labels.where(F.col("quality").isNotNull() & ~in_test_fold(F.col("doc_id")))
-    chosen = (
+    usable = (
         known.groupBy("doc_id")
         .agg(F.min("quality").cast("int").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(LABELLED_DOCUMENTS)
     )
+    chosen = hashed_sample(usable, "doc_id", LABELLED_DOCUMENTS)
     texts = docs.select("doc_id", utf8(F.col("text")).alias("text")).join(F.broadcast(chosen), "doc_id")
     x, y = _features(texts, vectors)
     return QualityModel(vectors, fit_network(x, y) if len(np.unique(y)) > 1 else None)

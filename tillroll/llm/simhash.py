@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillroll import runtime
 from tillroll.llm.components import components
-from tillroll.llm.text import read_documents, utf8
+from tillroll.llm.text import hashed_sample, read_documents, utf8
 
 VIEWS = 3
 # Average number of residents per shard, and the fingerprints (8 bytes each) on which trees are grown.
@@ -136,7 +136,7 @@ def links_in_shard(points: np.ndarray, resident: np.ndarray, bits: int, rows: in
 
 def close_fingerprints(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
     """Links ``a, b`` between different fingerprints (column ``fingerprint``, distinct) that connect all within ``bits``."""
-    sample = prints.orderBy(F.xxhash64("fingerprint")).limit(TREE_SAMPLE).toPandas()["fingerprint"].to_numpy(np.int64)
+    sample = np.sort(hashed_sample(prints, "fingerprint", TREE_SAMPLE).toPandas()["fingerprint"].to_numpy(np.int64))
     edges = "a long, b long"
     if not len(sample):
         return prints.sparkSession.createDataFrame([], edges)

@@ -40,3 +40,14 @@ def without(text: Column, characters: str) -> Column:
 def utf8(text: Column) -> Column:
     """The text's UTF-8 bytes; NULL counts as the empty text."""
     return F.coalesce(text, F.lit("")).cast("binary")
+
+
+def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """About ``size`` of the rows, or all if there are no more, chosen by a hash of ``key``.
+
+    The choice depends on the keys alone.  Tasks keep only chosen rows, so collecting the result
+    takes no more memory with more tasks, unlike an ordered limit.
+    """
+    share = size / max(rows.count(), 1)
+    place = F.shiftrightunsigned(F.xxhash64(key, F.lit(size)), 11) / F.lit(float(2**53))
+    return rows.where(place < share) if share < 1 else rows
