@@ -11,10 +11,7 @@ from tillroll.sources.store import Warehouse
 
 
 def empty_warehouse(spark: SparkSession, label: str = "test-wh") -> Warehouse:
-    wh = Warehouse(spark, runtime.new_work_dir(spark, label))
-    for name, schema in schemas.WAREHOUSE_TABLES.items():
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(wh.path(name))
-    return wh
+    return Warehouse(spark, runtime.new_work_dir(spark, label))
 
 
 def warehouse_with(spark: SparkSession, tables: dict[str, list[tuple]], label: str = "test-wh") -> Warehouse:

@@ -1,9 +1,8 @@
 """Insert-only loads of the star schema from clean lines, and the fact build.
 
 Each ``new_*`` function returns only the rows a load appends; the stored rows are never
-changed.  Natural keys compare exactly (case and spaces matter).  Dimension lookups are
-equi-joins: small dimensions are broadcast after a row-count check, the rest are left to the
-planner and to adaptive execution, which also splits skewed join partitions.
+changed.  Natural keys compare exactly (case and spaces matter).  Dimension lookups are plain
+equi-joins: Spark broadcasts a dimension by its size in bytes, or splits skewed join partitions.
 """
 
 from __future__ import annotations
@@ -11,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll import schemas
 from tillroll.functions import money
-from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.keys import assign_ids, first_by_row
 
 CONFLICT_REASON = "duplicate customer_id"
@@ -118,8 +117,8 @@ def keyed_sale_lines(
     known = lines.join(customers.select("customer_id"), lines["CustomerID"] == F.col("customer_id"), "left_semi")
     # Dimension keys are renamed first: column names are case-insensitive, so ``country``
     # would clash with ``Country``.
-    country_ids = broadcast_if_small(countries.select(F.col("country").alias("_country"), "country_id"))
-    product_ids = broadcast_if_small(products.select(F.col("stockcode").alias("_stockcode"), "product_id"))
+    country_ids = countries.select(F.col("country").alias("_country"), "country_id")
+    product_ids = products.select(F.col("stockcode").alias("_stockcode"), "product_id")
     time_ids = times.select(F.col("invoice_date").alias("_invoice_date"), "time_id")
     return (
         known.join(country_ids, F.col("Country") == F.col("_country"))
@@ -141,21 +140,35 @@ def keyed_sale_lines(
 def build_facts(
     clean: DataFrame, countries: DataFrame, customers: DataFrame, products: DataFrame, times: DataFrame
 ) -> DataFrame:
-    """New fact rows: one per (customer, country, time, invoice, product), quantity and total summed."""
+    """New fact rows: one per (customer, country, time, invoice, product), quantity and total summed.
+
+    Lines are spread by all five keys before they are summed.  Otherwise Spark would sum them where
+    the customer lookup left them, and one large customer's lines would stay in a single task.
+    """
     keyed = keyed_sale_lines(clean, countries, customers, products, times)
-    return keyed.groupBy("customer_id", "country_id", "time_id", "invoice_no", "product_id").agg(
+    return keyed.repartition(*schemas.FACT_GRAIN).groupBy(*schemas.FACT_GRAIN).agg(
         F.sum("quantity").alias("quantity"),
         F.sum("line_total").cast(money.CENTS).alias("total_price"),
     )
 
 
 def grain_match(left: DataFrame, right: DataFrame) -> list[Column]:
-    return [left[k] == right[k] for k in ("customer_id", "country_id", "time_id", "invoice_no", "product_id")]
+    return [left[k] == right[k] for k in schemas.FACT_GRAIN]
 
 
 def unstored_facts(facts: DataFrame, stored: DataFrame) -> DataFrame:
-    """Fact rows whose five keys are not stored yet."""
-    return facts.join(stored, grain_match(facts, stored), "left_anti")
+    """Fact rows whose five keys are not stored yet.
+
+    Only stored facts in the span of the new facts' time ids can match, so a small load reads few
+    row groups of a long history.  ``facts`` is read twice.
+    """
+    return facts.join(same_span(facts, stored), grain_match(facts, stored), "left_anti")
+
+
+def same_span(facts: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored facts whose time ids lie between the smallest and the largest of ``facts``."""
+    span = facts.agg(F.min("time_id").alias("first"), F.max("time_id").alias("last")).first()
+    return stored.where(F.col("time_id").between(F.lit(span["first"]), F.lit(span["last"])))
 
 
 def revenue_reconciliation(clean: DataFrame, customers: DataFrame, facts: DataFrame) -> DataFrame:
@@ -185,7 +198,7 @@ def fact_integrity(
     fact: DataFrame, customers: DataFrame, countries: DataFrame, products: DataFrame, times: DataFrame
 ) -> DataFrame:
     """Counts of repeated rows, repeated keys, dangling ids and fan-out codes in a stored fact table."""
-    grain = ["customer_id", "country_id", "time_id", "invoice_no", "product_id"]
+    grain = schemas.FACT_GRAIN
     repeated_rows = (
         fact.groupBy(*fact.columns)
         .agg(F.count(F.lit(1)).alias("_n"))

@@ -1,7 +1,7 @@
 """Customer mining: features from the stored facts, k-means segments, spend regression, forecast.
 
-Only fitted parameters reach the driver (means, deviations, centres, coefficients) plus a
-bounded seeding sample; the customer table itself stays distributed.  k-means runs ten
+Only fitted parameters reach the driver (means, deviations, centres, coefficients); the
+customer table itself stays distributed.  k-means runs ten
 seeded starts per k at once (each Lloyd step is one aggregation over the customers for all
 starts) and keeps the best; a single k-means|| run can land far above the best partition on
 heavily skewed spend.  Runs end at a stable partition: every customer is nearest to its own
@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import runtime
@@ -327,6 +327,37 @@ def segment_summary(features: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
+def nearest_stored_segment(features: DataFrame, model: list[Row]) -> DataFrame:
+    """Features with ``stored_segment``, the nearest centre of a stored model (ties: the lower number).
+
+    A model row holds a centre in standard units and the means and deviations of its fit; a
+    deviation of 0 makes the standard value 0.
+    """
+    options = []
+    for m in model:
+        squares = []
+        for c in SEGMENT_FEATURES:
+            sd = m[f"sd_{c}"]
+            z = (F.col(c) - F.lit(m[f"mean_{c}"])) / F.lit(sd) if sd else F.lit(0.0)
+            squares.append((z - F.lit(m[f"z_{c}"])) ** 2)
+        options.append(F.struct((squares[0] + squares[1]).alias("distance"), F.lit(int(m["segment"])).alias("segment")))
+    return features.withColumn("stored_segment", F.array_min(F.array(*options))["segment"])
+
+
+def segment_drift(stored: DataFrame, refit: DataFrame) -> DataFrame:
+    """Customers, mean spend and mean line count per pair of stored and new segment."""
+    new = refit.select("customer_id", F.col("segment").alias("new_segment"))
+    return (
+        stored.join(new, "customer_id")
+        .groupBy("stored_segment", "new_segment")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.avg("total_price").alias("total_price"),
+            F.avg("transaction_count").alias("transaction_count"),
+        )
+    )
+
+
 def segment_centres(features: DataFrame, segments: DataFrame, scaler: Scaler) -> DataFrame:
     """Members' mean z-scores mapped back to spend and line count (z × sd + mean)."""
     z = scaler.transform(features).join(segments.select("customer_id", "segment"), "customer_id")

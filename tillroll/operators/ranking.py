@@ -1,13 +1,13 @@
 """Global order statistics without funnelling rows through one task.
 
 A window ordered over a whole table moves every row into one partition.  These helpers
-instead range-partition the rows, rank within each partition, and add the running total of
+instead range-partition the rows, count or sum within each partition, and add the total of
 the partitions before it.  Only one row per partition (a number bounded by the shuffle
 setting, not by the data) is ever gathered in one place.
 
-The range-partitioned rows are checkpointed (reliably, in the session's checkpoint folder)
-before partition ids are read: Spark samples range bounds afresh for every exchange it plans,
-so two branches of one plan could otherwise disagree about which row sits in which partition.
+The sorted partitions are checkpointed (reliably, in the session's checkpoint folder) with each
+row's place: Spark samples range bounds afresh for every exchange it plans, so two branches of
+one plan could otherwise disagree about which row sits in which partition.
 """
 
 from __future__ import annotations
@@ -19,18 +19,40 @@ from pyspark.sql import functions as F
 
 from tillroll import runtime
 
-# Up to this many rows, a running total is one ordered window (a bounded single partition).
-SMALL_ORDER_ROWS = 100_000
+_PLACE = "_place"
 _PART = "_range_part"
-_BEFORE_IN_PART = "_before_in_part"
-_PART_TOTAL = "_part_total"
-_PART_OFFSET = "_part_offset"
+_IN_PART = "_in_part"
+_OFFSET = "_part_offset"
+# monotonically_increasing_id holds the partition above these bits and the row's place in it below.
+_PLACE_BITS = 33
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _placed(df: DataFrame, order_by: Sequence[str], partitions: int | None) -> DataFrame:
+    """Rows in sorted range partitions, with their partition and their place in it (from 0)."""
+    runtime.ensure_checkpoint_dir(df.sparkSession)
+    spread = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
+    rows = spread.sortWithinPartitions(*order_by).withColumn(_PLACE, F.monotonically_increasing_id())
+    return (
+        rows.checkpoint(eager=True)
+        .withColumn(_PART, F.shiftright(_PLACE, _PLACE_BITS))
+        .withColumn(_PLACE, F.col(_PLACE).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)))
+    )
+
+
+def _before_partition(totals: DataFrame, running: Column) -> DataFrame:
+    """Per range partition, ``running`` over the partitions before it (one row per partition)."""
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    return F.broadcast(totals.select(_PART, running.over(earlier).alias(_OFFSET)))
+
+
+def with_global_rank(
+    df: DataFrame, order_by: Sequence[str], out: str = "rank", partitions: int | None = None
+) -> DataFrame:
+    """Add a dense 1-based rank in the total order ``order_by`` (which must be unique per row)."""
+    placed = _placed(df, order_by, partitions)
+    offsets = _before_partition(placed.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows")), F.sum("_rows"))
+    rank = F.coalesce(F.col(_OFFSET), F.lit(0)) + F.col(_PLACE) + F.lit(1)
+    return placed.join(offsets, _PART).withColumn(out, rank).drop(_PART, _PLACE, _OFFSET)
 
 
 def with_running(
@@ -40,109 +62,46 @@ def with_running(
     out: str,
     kind: str = "sum",
     partitions: int | None = None,
-    small_rows: int = SMALL_ORDER_ROWS,
 ) -> DataFrame:
     """Add ``out`` = the sum (or max) of ``value`` over all rows strictly before this row.
 
     With ``kind="sum"`` rows before the first get 0; with ``"max"`` NULL.
     """
     agg = {"sum": F.sum, "max": F.max}[kind]
-    order_cols = [F.col(c) for c in order_by]
-    runtime.ensure_checkpoint_dir(df.sparkSession)
-    rows = df.checkpoint(eager=True)
-    if rows.count() <= small_rows:
-        # A proven-small set: one ordered window over it is cheaper than range partitions.
-        before = agg(value).over(Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1))
-        return rows.withColumn(out, F.coalesce(before, F.lit(0)) if kind == "sum" else before)
-    materialized = rows.repartitionByRange(_partitions(df, partitions), *order_cols).checkpoint(eager=True)
-    ranged = materialized.withColumn(_PART, F.spark_partition_id())
-    in_part = Window.partitionBy(_PART).orderBy(*order_cols)
-    ranked = ranged.withColumn(_BEFORE_IN_PART, agg(value).over(in_part.rowsBetween(Window.unboundedPreceding, -1)))
-    totals = ranked.groupBy(_PART).agg(agg(value).alias(_PART_TOTAL))
-    # One row per range partition: a running total over them is tiny and bounded by configuration.
-    offsets = totals.select(
-        _PART,
-        agg(_PART_TOTAL).over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)).alias(_PART_OFFSET),
-    )
+    placed = _placed(df, order_by, partitions)
+    earlier = Window.partitionBy(_PART).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = _before_partition(placed.groupBy(_PART).agg(agg(value).alias("_total")), agg("_total"))
     if kind == "sum":
-        combined = F.coalesce(F.col(_PART_OFFSET), F.lit(0)) + F.coalesce(F.col(_BEFORE_IN_PART), F.lit(0))
+        combined = F.coalesce(F.col(_OFFSET), F.lit(0)) + F.coalesce(F.col(_IN_PART), F.lit(0))
     else:
-        combined = F.greatest(F.col(_PART_OFFSET), F.col(_BEFORE_IN_PART))
+        combined = F.greatest(F.col(_OFFSET), F.col(_IN_PART))
     return (
-        ranked.join(F.broadcast(offsets), _PART)
+        placed.withColumn(_IN_PART, agg(value).over(earlier))
+        .join(offsets, _PART)
         .withColumn(out, combined)
-        .drop(_PART, _BEFORE_IN_PART, _PART_OFFSET)
+        .drop(_PART, _PLACE, _IN_PART, _OFFSET)
     )
 
 
-def with_prefix_sum(
-    df: DataFrame,
-    order_by: Sequence[str],
-    weight: str,
-    out: str,
-    partitions: int | None = None,
-    small_rows: int = SMALL_ORDER_ROWS,
-) -> DataFrame:
-    """Add ``out`` = the sum of ``weight`` over all rows strictly before this row (0 for the first)."""
-    return with_running(df, order_by, weight, out, "sum", partitions, small_rows)
-
-
-def with_global_rank(
-    df: DataFrame,
-    order_by: Sequence[str],
-    out: str = "rank",
-    partitions: int | None = None,
-    small_rows: int = SMALL_ORDER_ROWS,
-) -> DataFrame:
-    """Add a dense 1-based rank in the total order ``order_by`` (which must be unique per row)."""
-    one = "_rank_one"
-    ranked = with_prefix_sum(df.withColumn(one, F.lit(1)), order_by, one, out, partitions, small_rows)
-    return ranked.withColumn(out, F.col(out) + F.lit(1)).drop(one)
-
-
 def _value_at(rank: Column, value: str) -> Column:
     """The value whose run of ranks [before, before + cnt) contains ``rank``."""
     return F.max(F.when((F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_cnt")), F.col(value)))
 
 
-# Up to this many distinct values, quantiles are read from one merged value → count map.
-QUANTILE_MAP_LIMIT = 1_000_000
-
-
 def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    probabilities: Sequence[float],
-    weight: str | None = None,
-    map_limit: int = QUANTILE_MAP_LIMIT,
+    df: DataFrame, value: str, probabilities: Sequence[float], weight: str | None = None
 ) -> DataFrame:
     """One row with ``n`` and ``q_<i>`` for each probability: linear interpolation at (n − 1)·p.
 
     Rows are first collapsed to distinct values with counts (map-side combined, so a value
-    held by a third of all rows costs no more than any other).  When there are at most
-    ``map_limit`` distinct values (checked), Spark's exact ``percentile`` with frequencies
-    merges them in one task; beyond that the values are ranked over range partitions.
+    held by a third of all rows costs no more than any other), and the values are then ranked.
     NULL values are ignored.  With no values every quantile is NULL.  With ``weight``, each
     row of ``df`` stands for that many rows (a table already collapsed to counts).
     """
     repeat = F.count(F.lit(1)) if weight is None else F.sum(weight)
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(repeat.cast("long").alias("_cnt"))
-    runtime.ensure_checkpoint_dir(df.sparkSession)
-    counts = counts.checkpoint(eager=True)
-    distinct = counts.limit(map_limit + 1).count()
-    if distinct <= map_limit:
-        probs = ", ".join(repr(float(p)) for p in probabilities)
-        picked = counts.agg(
-            F.coalesce(F.sum("_cnt"), F.lit(0)).alias("n"),
-            F.expr(f"percentile({value}, array({probs}), _cnt)").alias("_q"),
-        )
-        return picked.select("n", *[F.col("_q")[i].alias(f"q_{i}") for i in range(len(probabilities))])
-    return _ranked_quantiles(counts, value, probabilities)
-
-
-def _ranked_quantiles(counts: DataFrame, value: str, probabilities: Sequence[float]) -> DataFrame:
-    ranked = with_prefix_sum(counts, [value], "_cnt", "_before")
-    n = counts.agg(F.coalesce(F.sum("_cnt"), F.lit(0)).alias("n"))
+    ranked = with_running(counts, [value], "_cnt", "_before")
+    n = ranked.agg(F.coalesce(F.sum("_cnt"), F.lit(0)).alias("n"))
     positions = []
     for i, p in enumerate(probabilities):
         pos = (F.col("n") - 1) * F.lit(float(p))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import runtime
 from tillroll.operators import sales
 from tillroll.operators.sales import Selection
 from tillroll.sources.tables import read_table
@@ -251,10 +252,12 @@ def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """Every dashboard figure for one selection in one run, as long rows (figure, key, value).
 
-    The figures share one sales-view plan; identical exchanges are reused, so the fact table
-    is joined once.
+    The joined sales view is written to the shared folder once, and every figure reads the columns
+    it needs from there.
     """
-    view_rows = view(spark, tables_dir)
+    path = f"{runtime.new_work_dir(spark, 'dashboard')}/sales_view"
+    view(spark, tables_dir).write.parquet(path)
+    view_rows = spark.read.parquet(path)
     sel = sales.filter_sales(view_rows, Selection(**selection))
 
     def long(df: DataFrame, figure: str, key, value) -> DataFrame:

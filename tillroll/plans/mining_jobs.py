@@ -281,6 +281,19 @@ def refresh_segments(spark: SparkSession, tables_dir: str, model_path: str | Non
     return SegmentModel.load(spark, model_path).assign(current)
 
 
+def refresh_segments_drift(spark: SparkSession, tables_dir: str, seed: int = mining.SEED) -> DataFrame:
+    """How many customers move between the segments of the stored model and those of a refit on current facts.
+
+    The stored model has one row per segment; the refit looks for as many segments.
+    """
+    path = f"{runtime.new_work_dir(spark, 'drift')}/customer_features"
+    features(spark, tables_dir).write.parquet(path)
+    current = spark.read.parquet(path)
+    stored = read_table(spark, tables_dir, "segment_model").collect()
+    refit = mining.fit_segments(current, len(stored), seed).assign(current)
+    return mining.segment_drift(mining.nearest_stored_segment(current, stored), refit)
+
+
 def customer_value_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact interpolated deciles of customer spend and line count."""
     return mining.quantile_table(features(spark, tables_dir), ("total_price", "transaction_count"), DECILES)

@@ -1,13 +1,14 @@
 """The loading job: clean lines into the star schema, dimensions first, then facts.
 
-Jobs here copy the stored tables of ``tables_dir`` into a fresh warehouse under the shared
-work root and load into the copy, so the input folder is never written.
+``load_in_place`` grows the caller's warehouse.  The other jobs show what a load gives: they keep
+their new rows in a fresh folder beside the stored tables, which they only read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,45 +46,41 @@ UNION ALL SELECT 'code_fan_out', count(*) FROM sales_fact f
 """
 
 
-def load_clean_lines(clean: DataFrame, wh: Warehouse, skip_existing: bool = True, grain: str = "stockcode") -> dict[str, int]:
-    """Load clean lines into ``wh``: country, customer, product and time dimensions, then facts.
+def load_dimensions(clean: DataFrame, wh: Warehouse, grain: str = "stockcode") -> dict[str, int]:
+    """Append the clean lines' new countries, customers, products and times; returns rows appended per table.
 
-    Stored rows are never changed.  Dimensions are read back after their writes so facts see
-    the committed ids; only fact rows whose five keys are not stored are appended (unless
-    ``skip_existing`` is false).  ``grain="variant"`` stores one product row per distinct
-    (code, description, price), the fan-out load.  Returns rows appended per table.  Any
-    error fails the load.
+    ``grain="variant"`` stores one product row per distinct (code, description, price), the fan-out load.
     """
-    stored = wh.read_all()
-    added: dict[str, int] = {}
-    added["country_dimension"] = wh.append(
-        loading.new_countries(clean, stored["country_dimension"]), "country_dimension"
-    )
-    countries = wh.read("country_dimension")
-    wh.write_side_table(
-        loading.customer_country_conflicts(clean, stored["customer_dimension"]), "customer_country_conflicts"
-    )
+    stored = {name: wh.read(name) for name in DIMENSIONS}
+    added = {"country_dimension": wh.append(loading.new_countries(clean, stored["country_dimension"]), "country_dimension")}
+    wh.append(loading.customer_country_conflicts(clean, stored["customer_dimension"]), "customer_country_conflicts")
     added["customer_dimension"] = wh.append(
-        loading.new_customers(clean, countries, stored["customer_dimension"]), "customer_dimension"
-    )
-    products = (
-        loading.new_product_variants(clean, stored["product_dimension"])
-        if grain == "variant"
-        else loading.new_products(clean, stored["product_dimension"])
+        loading.new_customers(clean, wh.read("country_dimension"), stored["customer_dimension"]), "customer_dimension"
     )
-    added["product_dimension"] = wh.append(products, "product_dimension")
+    new_products = loading.new_product_variants if grain == "variant" else loading.new_products
+    added["product_dimension"] = wh.append(new_products(clean, stored["product_dimension"]), "product_dimension")
     added["time_dimension"] = wh.append(loading.new_times(clean, stored["time_dimension"]), "time_dimension")
-    dims = {name: wh.read(name) for name in DIMENSIONS}
-    facts = loading.build_facts(
-        clean,
-        dims["country_dimension"],
-        dims["customer_dimension"],
-        dims["product_dimension"],
-        dims["time_dimension"],
-    )
-    if skip_existing:
-        facts = loading.unstored_facts(facts, stored["sales_fact"])
-    added["sales_fact"] = wh.append(facts, "sales_fact")
+    return added
+
+
+def facts_of(clean: DataFrame, wh: Warehouse) -> DataFrame:
+    """The clean lines as fact rows, with the ids that the warehouse holds by now."""
+    return loading.build_facts(clean, *[wh.read(name) for name in DIMENSIONS])
+
+
+def load_clean_lines(clean: DataFrame, wh: Warehouse, grain: str = "stockcode") -> dict[str, int]:
+    """Load clean lines into ``wh``: country, customer, product and time dimensions, then facts.
+
+    Stored rows are never changed.  Dimensions are read back after their writes so facts see
+    the committed ids; only fact rows whose five keys are not stored are appended.  Returns rows
+    appended per table.  Any error fails the load.
+    """
+    added = load_dimensions(clean, wh, grain)
+    facts = facts_of(clean, wh).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        added["sales_fact"] = wh.append(loading.unstored_facts(facts, wh.read("sales_fact")), "sales_fact")
+    finally:
+        facts.unpersist()
     return added
 
 
@@ -94,33 +91,34 @@ def stage_clean_lines(spark: SparkSession, tables_dir: str, work: str, as_of: dt
     return spark.read.parquet(path)
 
 
-def _prepared(spark: SparkSession, tables_dir: str, as_of, label: str, tables=None):
+def _prepared(spark: SparkSession, tables_dir: str, as_of, label: str, tables=DIMENSIONS):
     work = runtime.new_work_dir(spark, label)
     clean = stage_clean_lines(spark, tables_dir, work, as_of)
-    wh = Warehouse.seed(spark, tables_dir, f"{work}/warehouse", tables)
-    return clean, wh
+    return clean, Warehouse(spark, f"{work}/warehouse", base=tables_dir, tables=tables)
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Clean ``invoice_lines`` and load them into a copy of the stored warehouse; rows added per table."""
-    clean, wh = _prepared(spark, tables_dir, as_of, "load")
-    added = load_clean_lines(clean, wh)
+    """What a load of ``invoice_lines`` would add to each stored table, which all stay as they are."""
+    with runtime.passing_work_dir(spark, "rehearsal") as work:
+        clean = stage_clean_lines(spark, tables_dir, work, as_of)
+        added = load_clean_lines(clean, Warehouse(spark, f"{work}/warehouse", base=tables_dir))
     return spark.createDataFrame([(t, added[t]) for t in LOAD_ORDER], "table_name string, rows_added bigint")
 
 
-def _load_dimensions(clean: DataFrame, wh: Warehouse, grain: str = "stockcode") -> None:
-    stored = {name: wh.read(name) for name in DIMENSIONS}
-    wh.append(loading.new_countries(clean, stored["country_dimension"]), "country_dimension")
-    wh.append(
-        loading.new_customers(clean, wh.read("country_dimension"), stored["customer_dimension"]), "customer_dimension"
-    )
-    products = (
-        loading.new_product_variants(clean, stored["product_dimension"])
-        if grain == "variant"
-        else loading.new_products(clean, stored["product_dimension"])
+def load_in_place(spark: SparkSession, tables_dir: str, target: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Clean ``invoice_lines`` and append what is new to the warehouse tables in the folder ``target``.
+
+    A missing table is created.  Returns the rows before, added and after per table; a second run
+    adds nothing.  No intermediate data stays behind.
+    """
+    wh = Warehouse(spark, target)
+    before = {name: wh.read(name).count() for name in LOAD_ORDER}
+    with runtime.passing_work_dir(spark, "load") as work:
+        added = load_clean_lines(stage_clean_lines(spark, tables_dir, work, as_of), wh)
+    return spark.createDataFrame(
+        [(name, before[name], added[name], wh.read(name).count()) for name in LOAD_ORDER],
+        "table_name string, rows_before bigint, rows_added bigint, rows_after bigint",
     )
-    wh.append(products, "product_dimension")
-    wh.append(loading.new_times(clean, stored["time_dimension"]), "time_dimension")
 
 
 def country_dimension_load(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -135,7 +133,7 @@ def customer_dimension_load(spark: SparkSession, tables_dir: str, as_of: dt.date
     clean, wh = _prepared(spark, tables_dir, as_of, "customers", ["country_dimension", "customer_dimension"])
     wh.append(loading.new_countries(clean, wh.read("country_dimension")), "country_dimension")
     stored = wh.read("customer_dimension")
-    wh.write_side_table(loading.customer_country_conflicts(clean, stored), "customer_country_conflicts")
+    wh.append(loading.customer_country_conflicts(clean, stored), "customer_country_conflicts")
     wh.append(loading.new_customers(clean, wh.read("country_dimension"), stored), "customer_dimension")
     return wh.read("customer_dimension")
 
@@ -178,13 +176,9 @@ def surrogate_keys(spark: SparkSession, tables_dir: str, as_of: dt.datetime | No
 
 
 def _built(spark: SparkSession, tables_dir: str, as_of, label: str):
-    clean, wh = _prepared(spark, tables_dir, as_of, label, DIMENSIONS)
-    _load_dimensions(clean, wh)
-    dims = {name: wh.read(name) for name in DIMENSIONS}
-    facts = loading.build_facts(
-        clean, dims["country_dimension"], dims["customer_dimension"], dims["product_dimension"], dims["time_dimension"]
-    )
-    return clean, dims, facts
+    clean, wh = _prepared(spark, tables_dir, as_of, label)
+    load_dimensions(clean, wh)
+    return clean, wh, facts_of(clean, wh)
 
 
 def sales_fact_build(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -194,8 +188,8 @@ def sales_fact_build(spark: SparkSession, tables_dir: str, as_of: dt.datetime |
 
 def fact_revenue_reconciliation(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Per invoice: rounded clean-line revenue against the built fact rows, and the variant fan-out."""
-    clean, dims, facts = _built(spark, tables_dir, as_of, "reconcile")
-    return loading.revenue_reconciliation(clean, dims["customer_dimension"], facts)
+    clean, wh, facts = _built(spark, tables_dir, as_of, "reconcile")
+    return loading.revenue_reconciliation(clean, wh.read("customer_dimension"), facts)
 
 
 def fact_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

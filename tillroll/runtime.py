@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +34,26 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/tillroll-{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def passing_work_dir(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh shared folder for a run's tables and checkpoints, removed when the block ends.
+
+    DataFrames built on them can't be read after that.
+    """
+    context = spark.sparkContext
+    usual = context.getCheckpointDir()
+    # Spark adds a folder of its own to the one it is given.
+    usual_root = usual.rsplit("/", 1)[0] if usual else shared_root(spark)
+    folder = new_work_dir(spark, label)
+    context.setCheckpointDir(folder)
+    try:
+        yield folder
+    finally:
+        context.setCheckpointDir(usual_root)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable, pointing it at the shared root when unset."""
     if spark.sparkContext.getCheckpointDir() is None:
