@@ -107,6 +107,28 @@ def test_vantage_trees_miss_no_close_pair():
     assert all((i, home[i]) in visited for i in range(500))
 
 
+def test_a_shard_full_of_near_copies_is_cut_up_without_losing_links(spark):
+    chance = np.random.default_rng(4)
+    flips = [sum(1 << int(b) for b in chance.choice(64, 3, replace=False)) for _ in range(400)]
+    prints = sorted({0x5DEECE66D1234567 ^ f for f in flips} | {int(x) for x in chance.integers(0, 2**63, 300)})
+    table = spark.createDataFrame([(p - 2**64 if p >= 2**63 else p,) for p in prints], "fingerprint long")
+    links = simhash.close_fingerprints(table, bits=3, cell_size=40)
+    found = {r["node"]: r["component"] for r in simhash.components(links).collect()}
+    roots = list(range(len(prints)))
+    for i, a in enumerate(prints):
+        for j in range(i):
+            if (a ^ prints[j]).bit_count() <= 3 and roots[i] != roots[j]:
+                roots = [roots[j] if r == roots[i] else r for r in roots]
+    groups = collections.defaultdict(set)
+    for r in table.collect():
+        groups[found.get(r[0], r[0])].add(r[0] & (2**64 - 1))
+    expected = collections.defaultdict(set)
+    for p, r in zip(prints, roots):
+        expected[r].add(p)
+    assert {frozenset(g) for g in groups.values()} == {frozenset(g) for g in expected.values()}
+    assert 300 < len(groups) < 700
+
+
 def test_packing_keeps_every_token_and_fills_sequences(spark):
     from tokenizers import Tokenizer
 

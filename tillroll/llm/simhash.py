@@ -5,7 +5,8 @@ one of ``VIEWS`` disjoint ranges of bits.  Each range has its own vantage-point
 a vantage point and a radius and parts fingerprints by their Hamming distance to it, and the
 leaves are shards.  Every fingerprint lives in one shard per tree and also visits the shards that
 the triangle inequality can't rule out.  Inside a shard visitors and residents are compared on
-all 64 bits, so exactly the pairs within the limit are linked.
+all 64 bits, so exactly the pairs within the limit are linked.  A shard that many near copies
+fill is cut into cells, each a block of residents against a block of visitors.
 
 One tree over all 64 bits prunes next to nothing: distances between unrelated fingerprints crowd
 around 32, within the search radius of any boundary.  On a range the search radius is 1.
@@ -31,6 +32,8 @@ VIEWS = 3
 # Average number of residents per shard, and the fingerprints (8 bytes each) on which trees are grown.
 SHARD_FINGERPRINTS = 2048
 TREE_SAMPLE = 1 << 17
+# About as many residents, and as many visitors, are compared in one group; fuller shards are cut up.
+CELL_FINGERPRINTS = 1 << 15
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
@@ -119,22 +122,54 @@ def merged(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         roots, a, b = parent[roots], parent[low], parent[high]
 
 
-def links_in_shard(points: np.ndarray, resident: np.ndarray, bits: int, rows: int = 128) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs ``(point, root)`` that connect whatever is within ``bits`` of a resident.
+def links_in_cell(residents: np.ndarray, visitors: np.ndarray, bits: int, rows: int = 128) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs ``(point, root)`` that connect every visitor with the residents within ``bits`` of it.
 
     The result has at most one pair per point, however many points lie close together.
     """
-    at = np.flatnonzero(resident)
-    home, roots = points[at], np.arange(len(points))
-    for start in range(0, len(points), rows):
-        close = np.bitwise_count(points[start : start + rows, None] ^ home) <= bits
+    points = np.concatenate([residents, visitors])
+    roots = np.arange(len(points))
+    for start in range(0, len(visitors), rows):
+        close = np.bitwise_count(visitors[start : start + rows, None] ^ residents) <= bits
         i, j = np.nonzero(close)
-        roots = merged(roots, i + start, at[j])
-    linked = roots != np.arange(len(points))
+        roots = merged(roots, i + start + len(residents), j)
+    linked = points != points[roots]
     return points[linked], points[roots[linked]]
 
 
-def close_fingerprints(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
+def _spread(points: np.ndarray) -> np.ndarray:
+    """A number below 2^32 per fingerprint that differs also where fingerprints share most bits."""
+    return ((points * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.int64)
+
+
+class ShardCells:
+    """Cuts each shard into a grid of cells: ``rows`` of residents by ``columns`` of visitors.
+
+    Each resident meets each visitor in one cell.  Most shards are one cell; one that a large
+    group of near copies fills has many, so that no task compares the whole group.
+    """
+
+    def __init__(self, residents: np.ndarray, visitors: np.ndarray, size: int):
+        self.rows, self.columns = -(-residents // size), -(-visitors // size)
+        cells = self.rows * self.columns
+        self.first = np.cumsum(cells) - cells
+
+    def of_residents(self, points: np.ndarray, shards: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``(cells, points)``, once per column."""
+        at = self.first[shards] + _spread(points) % self.rows[shards] * self.columns[shards]
+        for column in range(int(self.columns[shards].max(initial=0))):
+            there = self.columns[shards] > column
+            yield at[there] + column, points[there]
+
+    def of_visitors(self, points: np.ndarray, shards: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``(cells, points)``, once per row; shards without residents have none."""
+        at = self.first[shards] + _spread(points) % self.columns[shards]
+        for row in range(int(self.rows[shards].max(initial=0))):
+            there = self.rows[shards] > row
+            yield at[there] + row * self.columns[shards[there]], points[there]
+
+
+def close_fingerprints(prints: DataFrame, bits: int = MAX_BITS, cell_size: int = CELL_FINGERPRINTS) -> DataFrame:
     """Links ``a, b`` between different fingerprints (column ``fingerprint``, distinct) that connect all within ``bits``."""
     sample = np.sort(hashed_sample(prints, "fingerprint", TREE_SAMPLE).toPandas()["fingerprint"].to_numpy(np.int64))
     edges = "a long, b long"
@@ -150,30 +185,44 @@ def close_fingerprints(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
     forest = prints.sparkSession.sparkContext.broadcast(trees)  # at most TREE_SAMPLE nodes each
     reach = bits // VIEWS
 
+    def places(batch: pa.RecordBatch) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+        """``(as residents, fingerprints, shards)``; the trees' shards are numbered one after the other."""
+        points = batch.column(0).to_numpy().view(np.uint64)
+        for view, tree in enumerate(forest.value):
+            for resident in (True, False):
+                rows, shards = tree.shards(points, 0 if resident else reach)
+                yield resident, points[rows], shards + (view << depth)
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, VIEWS << depth), np.int64)
+        for batch in batches:
+            for resident, _, shards in places(batch):
+                counts[0 if resident else 1] += np.bincount(shards, minlength=VIEWS << depth)
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts.ravel()[at])], names=["at", "n"])
+
+    only = prints.select("fingerprint")
+    found = only.mapInArrow(tally, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()  # two per shard
+    sizes = np.zeros(2 * VIEWS << depth, np.int64)
+    sizes[found["at"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    grid = prints.sparkSession.sparkContext.broadcast(ShardCells(*sizes.reshape(2, -1), cell_size))
+
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = batch.column(0).to_numpy().view(np.uint64)
-            for view, tree in enumerate(forest.value):
-                own = np.empty(len(points), np.int64)
-                rows, shards = tree.shards(points, 0)
-                own[rows] = shards
-                rows, shards = tree.shards(points, reach)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(shards * VIEWS + view),
-                        pa.array(points[rows].view(np.int64)),
-                        pa.array(own[rows] == shards),
-                    ],
-                    names=["shard", "fingerprint", "resident"],
-                )
-
-    def compare(shard: pd.DataFrame) -> pd.DataFrame:
-        points = shard["fingerprint"].to_numpy().view(np.uint64)
-        a, b = links_in_shard(points, shard["resident"].to_numpy(), bits)
+            for resident, points, shards in places(batch):
+                deal = grid.value.of_residents if resident else grid.value.of_visitors
+                for cells, some in deal(points, shards):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(cells), pa.array(some.view(np.int64)), pa.array(np.full(len(some), resident))],
+                        names=["cell", "fingerprint", "resident"],
+                    )
+
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        points, resident = cell["fingerprint"].to_numpy().view(np.uint64), cell["resident"].to_numpy()
+        a, b = links_in_cell(points[resident], points[~resident], bits)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    routed = prints.select("fingerprint").mapInArrow(route, "shard long, fingerprint long, resident boolean")
-    return routed.groupBy("shard").applyInPandas(compare, edges)
+    return only.mapInArrow(route, "cell long, fingerprint long, resident boolean").groupBy("cell").applyInPandas(compare, edges)
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
