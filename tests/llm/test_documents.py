@@ -59,6 +59,12 @@ def test_lines_shared_by_a_host_are_cut_and_depleted_documents_rejected(spark):
     assert cleaned[31]["text"].endswith(footer) and 30 not in cleaned
 
 
+def test_further_documents_of_a_host_do_not_bring_a_shared_line_back(spark):
+    text = F.concat(F.lit("page "), "id", F.when(F.col("id") < 60, "\nall rights reserved").otherwise(""))
+    docs = spark.range(70_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("a").alias("source"))
+    assert line_rules.judge_documents(docs).where("n_removed_lines = 1 AND n_removed_words = 3").count() == 60
+
+
 def test_versions_of_one_document_do_not_reject_each_other(spark):
     lines = prose(5, 600).split("\n")
     texts = ["\n".join(line if k != i % 50 else f"edit{i} " + line for k, line in enumerate(lines)) for i in range(60)]

@@ -23,14 +23,13 @@ HAS_WORD = r"[^\x20\x09-\x0D]"
 
 @dataclass(frozen=True)
 class LineLimits:
-    """A line may stand in ``documents`` documents of a host, or in ``share`` of them if that is more.
+    """A line may stand in ``documents`` documents of a host, however many documents the host has.
 
     ``depleted``: a document is rejected when more than this share of its words is removed.
     ``least_words`` and ``repeated_percent`` are the per-document rules.
     """
 
     documents: int = 20
-    share: float = 0.001
     depleted: float = 0.7
     least_words: int = 50
     repeated_percent: int = 50
@@ -123,13 +122,7 @@ def shared_lines(docs: DataFrame, limits: LineLimits) -> DataFrame:
     lines = lines.where(F.col("_line").isNotNull())
     apart = lines.groupBy("_line", "_host", "_sketch").agg(F.lit(1).alias("_one"))
     counted = apart.groupBy("_line", "_host").agg(F.count(F.lit(1)).alias("_documents"))
-    sizes = docs.groupBy(_host().alias("_host")).agg(F.count(F.lit(1)).alias("_host_documents"))
-    over = (
-        counted.where(F.col("_documents") > limits.documents)
-        .join(sizes, "_host")
-        .where(F.col("_documents") > limits.share * F.col("_host_documents"))
-        .select("_line")
-    )
+    over = counted.where(F.col("_documents") > limits.documents).select("_line")
     held = lines.select("_text", "_at", "_line", "_line_words").join(over, "_line")
     return held.groupBy("_text", "_at").agg(F.first("_line").alias("_line"), F.first("_line_words").alias("_line_words"))
 
