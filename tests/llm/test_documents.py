@@ -3,6 +3,7 @@
 import collections
 import math
 import os
+import random
 import re
 import zlib
 
@@ -65,6 +66,20 @@ def test_further_documents_of_a_host_do_not_bring_a_shared_line_back(spark):
     assert line_rules.judge_documents(docs).where("n_removed_lines = 1 AND n_removed_words = 3").count() == 60
 
 
+def test_pages_of_one_template_are_distinct_documents(spark):
+    shared = prose(8, 120).split("\n")
+    pages = ["\n".join([*shared, " ".join(words(1000 + i, 12))]) for i in range(100)]
+    judged = line_rules.judge_documents(table(spark, pages))
+    assert judged.where("n_removed_lines = 10 AND NOT kept").count() == 100
+
+
+def test_pages_made_of_shared_lines_alone_are_distinct_documents(spark):
+    pool = prose(9, 360).split("\n")
+    pages = ["\n".join(random.Random(i).sample(pool, 10)) for i in range(200)]
+    judged = line_rules.judge_documents(table(spark, pages))
+    assert judged.where("n_removed_lines = 10 AND NOT kept").count() == 200
+
+
 def test_versions_of_one_document_do_not_reject_each_other(spark):
     lines = prose(5, 600).split("\n")
     texts = ["\n".join(line if k != i % 50 else f"edit{i} " + line for k, line in enumerate(lines)) for i in range(60)]

@@ -2,9 +2,10 @@
 
 Lines are normalised (lower case, blanks collapsed) and hashed.  For each host (``source``) and
 line the distinct documents are counted.  Versions of one document must not make each other's
-lines look like boilerplate, so documents are told apart by a sketch, the smallest line hash
-they hold: near copies mostly share it, unrelated documents with one line in common do not.
-Lines in more documents than the host's limit are removed; a document that loses most of its
+lines look like boilerplate, so texts that hold common lines are told apart by what is their own:
+the smallest hash of their other lines, leaving out those that begin or end like a common line,
+which are edits of it.  Texts without lines of their own are told apart by which common lines
+they hold, edited or not; a few sketches of that set let versions differ in a line.  Lines in more documents than the host's limit are removed; a document that loses most of its
 words that way is rejected, as is one that fails the per-document rules.
 """
 
@@ -15,10 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import runtime
 from tillroll.llm.text import BLANKS, let, read_documents, without, words
 
 SYMBOLS = "#*$%&|<>"
 HAS_WORD = r"[^\x20\x09-\x0D]"
+# A line that begins or ends with as many words of a common line is taken for an edit of it.
+EDGE_WORDS = 3
+SKETCHES = 4
 
 
 @dataclass(frozen=True)
@@ -106,25 +111,52 @@ def _line_hashes(lines: Column, host: Column) -> Column:
     return F.transform(lines, lambda x: F.when(x != "", F.xxhash64(host, x)))
 
 
+def _common_lines(docs: DataFrame, limits: LineLimits) -> tuple[DataFrame, DataFrame]:
+    """All lines of all texts, and those that more distinct texts of their host hold than the limit allows.
+
+    The latter are stored, so that the planner knows whether they are few enough to send to every task.
+    """
+    spread = docs.select(_host().alias("_host"), _text_key().alias("_text"), F.posexplode(_normalised_lines()).alias("_at", "_x"))
+    lines = spread.where(F.col("_x") != "").select(
+        "_text",
+        "_at",
+        F.xxhash64("_host", "_x").alias("_line"),
+        F.xxhash64("_host", F.substring_index("_x", " ", EDGE_WORDS)).alias("_head"),
+        F.xxhash64("_host", F.substring_index("_x", " ", -EDGE_WORDS)).alias("_tail"),
+        F.size(F.split("_x", " ")).alias("_line_words"),
+    )
+    held = lines.groupBy("_line", "_head", "_tail", "_text").agg(F.lit(1).alias("_one"))
+    counted = held.groupBy("_line", "_head", "_tail").agg(F.count(F.lit(1)).alias("_texts"))
+    path = runtime.new_work_dir(docs.sparkSession, "lines")
+    counted.where(F.col("_texts") > limits.documents).select("_line", "_head", "_tail").write.parquet(path)
+    return lines, docs.sparkSession.read.schema("_line long, _head long, _tail long").parquet(path)
+
+
 def shared_lines(docs: DataFrame, limits: LineLimits) -> DataFrame:
     """Lines over their host's limit, as ``_text, _at, _line, _line_words`` for every text that holds them.
 
     Equal texts of one host are one text here, so copies cost one row per task.
     """
-    stands = docs.select(_host().alias("_host"), _text_key().alias("_text"), _normalised_lines().alias("_lines"))
-    hashed = stands.select("_host", "_text", "_lines", _line_hashes(F.col("_lines"), F.col("_host")).alias("_hashes"))
-    lines = hashed.select(
-        "_host",
-        "_text",
-        F.array_min("_hashes").alias("_sketch"),
-        F.posexplode(F.arrays_zip("_hashes", F.transform("_lines", lambda x: F.size(F.split(x, " "))).alias("_n"))).alias("_at", "_pair"),
-    ).select("_host", "_text", "_sketch", "_at", F.col("_pair._hashes").alias("_line"), F.col("_pair._n").alias("_line_words"))
-    lines = lines.where(F.col("_line").isNotNull())
-    apart = lines.groupBy("_line", "_host", "_sketch").agg(F.lit(1).alias("_one"))
-    counted = apart.groupBy("_line", "_host").agg(F.count(F.lit(1)).alias("_documents"))
+    lines, common = _common_lines(docs, limits)
+
+    def known(name: str) -> DataFrame:
+        return common.groupBy(name).agg(F.min("_line").alias(f"_by{name}"))
+
+    marked = lines.join(common.select("_line", F.col("_line").alias("_by_line")), "_line", "left")
+    marked = marked.join(known("_head"), "_head", "left").join(known("_tail"), "_tail", "left")
+    of_common = F.coalesce("_by_line", "_by_head", "_by_tail")
+    texts = marked.groupBy("_text").agg(
+        F.min(F.when(of_common.isNull(), F.col("_line"))).alias("_own"),
+        *[F.min(F.when(of_common.isNotNull(), F.xxhash64(of_common, F.lit(k)))).alias(f"_{k}") for k in range(SKETCHES)],
+        F.collect_set(F.when(F.col("_by_line").isNotNull(), F.struct("_at", "_line", "_line_words"))).alias("_held"),
+    )
+    document = F.coalesce("_own", F.xxhash64(*[f"_{k}" for k in range(SKETCHES)])).alias("_document")
+    held = texts.where(F.size("_held") > 0).select("_text", document, F.explode("_held").alias("_held"))
+    held = held.select("_text", "_document", "_held.*")
+    apart = held.groupBy("_line", "_document").agg(F.lit(1).alias("_one"))
+    counted = apart.groupBy("_line").agg(F.count(F.lit(1)).alias("_documents"))
     over = counted.where(F.col("_documents") > limits.documents).select("_line")
-    held = lines.select("_text", "_at", "_line", "_line_words").join(over, "_line")
-    return held.groupBy("_text", "_at").agg(F.first("_line").alias("_line"), F.first("_line_words").alias("_line_words"))
+    return held.join(over, "_line").select("_text", "_at", "_line", "_line_words")
 
 
 def judge_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
