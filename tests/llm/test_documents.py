@@ -154,7 +154,8 @@ def test_packing_keeps_every_token_and_fills_sequences(spark):
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
-    docs = odd_rows(spark).union(table(spark, [prose(i, 50 + i) for i in range(60)]))
+    marked = "one text  <|endoftext|>  another\n<|endoftext|><|endoftext|>"  # made up for the test
+    docs = odd_rows(spark).union(table(spark, [marked, *[prose(i, 50 + i) for i in range(60)]]))
     rows = packing.pack_documents(docs, tokenizer()).collect()
     expected = []
     for r in docs.collect():

@@ -9,6 +9,7 @@ s … s + k − 1 at offset o".  Each piece then finds its place by its rank wit
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -36,23 +37,34 @@ SPLIT_PATTERN = (
 
 
 def load_encoder(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE tokenizer of a rank file: a base64 token and its id per line."""
+    """The byte-level BPE tokenizer of a rank file: a base64 token and its id per line.
+
+    The tokenizers file of the same name beside it lists the added tokens, which are never split.
+    """
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as described:
+        added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
+    ranks = {token: rank for token, rank in ranks.items() if rank not in added.values()}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_ids(encoder: tiktoken.Encoding, text: str) -> bytes:
     """A text's ids as little-endian unsigned 32-bit numbers."""
+
+    def encode(part: str) -> np.ndarray:
+        return encoder.encode_to_numpy(part, allowed_special="all")
+
     try:
-        found = [encoder.encode_to_numpy(text)]
+        found = [encode(text)]
     except ValueError:  # the pattern's engine gives up on white space of a million characters
         found, at = [], 0
         for run in re.finditer(r"\s{10000,}", text):
-            end = run.end() - (run.end() < len(text))  # the last blank goes with the next word
-            found += [encoder.encode_to_numpy(text[at : run.start()]), encoder._encode_single_piece(text[run.start() : end])]
+            # The last blank goes with the next word, but not with an added token.
+            end = run.end() - (run.end() < len(text) and not text.startswith(tuple(encoder.special_tokens_set), run.end()))
+            found += [encode(text[at : run.start()]), encoder._encode_single_piece(text[run.start() : end])]
             at = end
-        found.append(encoder.encode_to_numpy(text[at:]))
+        found.append(encode(text[at:]))
     return b"".join(np.asarray(ids, "<u4").tobytes() for ids in found)
 
 
