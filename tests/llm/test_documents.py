@@ -273,6 +273,29 @@ def test_license_notices_are_found_with_their_place(spark):
     assert licenses.license_matches(odd_rows(spark)).count() == 0
 
 
+def test_related_licenses_are_told_apart(spark):
+    bsd = licenses.NOTICES["BSD-2-Clause"][0]
+    third = "Neither the name of the owner nor the names of its contributors may be used to endorse or promote products. "
+    cases = {
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "This work is licensed under the GNU General Public License, version 1.": [],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "This work is licensed under the GNU Affero General Public License, version 3.": ["AGPL-3.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": ["CC-BY-3.0"],
+        "Licensed under the Mozilla Public License, version 2.0.": ["MPL-2.0"],
+        "Licensed under the Apache License v2.0.": ["Apache-2.0"],
+        "Released under the BSD License.": [],
+        bsd: ["BSD-2-Clause"],
+        bsd.replace("THIS SOFTWARE IS", third + "THIS SOFTWARE IS"): ["BSD-3-Clause"],
+    }
+    found = collections.defaultdict(list)
+    for r in licenses.license_matches(table(spark, list(cases))).collect():
+        found[r["doc_id"]].append(r["license"])
+    assert {text: found[i] for i, text in enumerate(cases)} == cases
+
+
 @pytest.mark.parametrize(
     "apply",
     [

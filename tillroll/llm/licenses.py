@@ -5,6 +5,7 @@ triples, the smallest in every window is kept, in an inverted index from hash to
 of ``TRIPLE + WINDOW - 1`` words that a document shares with a template holds a kept triple, so
 looking up all triples of a document finds every such run.  Where the hits of a template lie on
 one diagonal, a banded alignment of the words tells how much of the template is there, and where.
+Related licences differ in a word or a version number, so these have to agree as well.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import runtime
-from tillroll.llm.license_texts import NOTICES
+from tillroll.llm.license_texts import COMMON, NOTICES, TELLING
 from tillroll.llm.text import read_documents, utf8
 
 TRIPLE = 3
@@ -39,6 +40,28 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, found), np.uint64, len(found))
 
 
+def _hashes_of(found: Iterable[str]) -> frozenset[int]:
+    return frozenset(zlib.crc32(w.encode()) for w in found)
+
+
+# "v2" counts as "2".
+_PLAIN = {zlib.crc32(b"%s%d" % (v, n)): zlib.crc32(b"%d" % n) for v in (b"", b"v") for n in range(10)}
+_TELLING, _COMMON = _hashes_of(TELLING), _hashes_of(COMMON)
+# An edit just before a template's last words can end the alignment early.
+_EDGE = 2
+
+
+def same_license(words: np.ndarray, template: np.ndarray, first: int, end: int) -> bool:
+    """Whether the words that tell licences apart, and version numbers if the template has any, agree."""
+
+    def plain(part: np.ndarray) -> set[int]:
+        return {_PLAIN.get(w, w) for w in part.tolist()}
+
+    asked = plain(template) & (_TELLING | set(_PLAIN.values()))
+    there, near = plain(words[first:end]), plain(words[max(first - _EDGE, 0) : end + _EDGE])
+    return asked <= near and there & (_TELLING - _COMMON) <= asked
+
+
 def triple_hashes(words: np.ndarray) -> np.ndarray:
     n = max(len(words) - TRIPLE + 1, 0)
     return sum((words[k : n + k] * _FACTORS[k] for k in range(TRIPLE)), np.zeros(n, np.uint64))
@@ -108,7 +131,7 @@ class TemplateIndex:
                     continue
                 last = diagonal
                 matched, first, end = aligned(words, template, diagonal, band)
-                if matched >= coverage * len(template):
+                if matched >= coverage * len(template) and same_license(words, template, first, end):
                     found.append((t, matched, first, end))
         kept, taken = [], np.zeros(len(words) if found else 0, bool)
         for match in sorted(found, key=lambda m: (-m[1], len(self.templates[m[0]][2]), m[2], m[0])):
