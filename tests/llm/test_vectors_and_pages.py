@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 import zstandard
 from pyspark.sql import functions as F
 
@@ -64,3 +65,12 @@ def test_archives_are_plain_zstandard(tmp_path):
     with open(tmp_path / "a", "rb") as stream:
         whole = zstandard.ZstdDecompressor().stream_reader(stream, read_across_frames=True).read()
     assert whole == b"".join(b"record %d" % i for i in range(5)) and places[-1] == (2, 0)
+
+
+def test_a_damaged_payload_is_not_read():
+    page = b"<p>made up for the test</p>"
+    record = warc.warc_record(1, "http://a.example/", page, len(page), hashlib.sha1(page).hexdigest(), None, "1970-01-01T00:00:00Z")
+    assert warc.parse_record(record)[1:3] == (len(page), hashlib.sha1(page).hexdigest())
+    for damaged in (record.replace(b"made up", b"made UP"), record.replace(b"made up ", b"")):
+        with pytest.raises(ValueError, match="damaged"):
+            warc.parse_record(damaged)

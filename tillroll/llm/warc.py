@@ -9,6 +9,7 @@ Of pages with equal payloads one is stored; the others are revisit records that
 from __future__ import annotations
 
 import base64
+import hashlib
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
@@ -73,7 +74,10 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def parse_record(record: bytes) -> tuple:
-    """``(page_id, payload_bytes, payload_digest, record_type, refers_to, payload)`` of one record."""
+    """``(page_id, payload_bytes, payload_digest, record_type, refers_to, payload)`` of one record.
+
+    A stored payload is measured and hashed; it fails if its headers say otherwise.
+    """
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = _fields(head)
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
@@ -81,6 +85,8 @@ def parse_record(record: bytes) -> tuple:
     digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
     refers_to = _page(fields["WARC-Refers-To"]) if kind == "revisit" else None
     size = int(_fields(http)["Content-Length"])
+    if kind == "response" and (len(payload), hashlib.sha1(payload).hexdigest()) != (size, digest):
+        raise ValueError(f"the payload of {fields['WARC-Record-ID']} is damaged")
     return _page(fields["WARC-Record-ID"]), size, digest, kind, refers_to, payload if kind == "response" else None
 
 
