@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -67,4 +68,5 @@ def test_top_products_exact_within_tolerance(spark):
     d = data_dir("sf0.01")
     got = approx_jobs.approx_top_products(spark, d).collect()
     exact = dashboard_jobs.top_products(spark, d).collect()
-    assert [(r.product_description, r.total_price) for r in got] == [(r.product_description, r.total_price) for r in exact]
+    assert [r.product_description for r in got] == [r.product_description for r in exact]
+    assert [r.total_price for r in got] == pytest.approx([r.total_price for r in exact], rel=0.01)

@@ -92,26 +92,26 @@ def keyed_lines(raw: DataFrame) -> DataFrame:
     return raw.where(has_keys()).withColumn("CustomerID", F.col("CustomerID").try_cast("long"))
 
 
-def description_donors(keyed: DataFrame) -> DataFrame:
-    """Per stock code, the description of its described line with the smallest row_id."""
+def description_donors(keyed: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Per stock code (and per value of ``within``), the description of its first described line."""
     return (
         keyed.where(F.col("Description").isNotNull() & F.col("StockCode").isNotNull())
-        .groupBy("StockCode")
+        .groupBy("StockCode", *within)
         .agg(F.min_by("Description", "row_id").alias("_donor"))
     )
 
 
-def fill_descriptions(keyed: DataFrame, default: str = DEFAULT_DESCRIPTION) -> DataFrame:
+def fill_descriptions(keyed: DataFrame, default: str = DEFAULT_DESCRIPTION, within: tuple[str, ...] = ()) -> DataFrame:
     """Step 3: a missing description takes its stock code's donor, else ``default``.
 
     Only the lines that lack a description take part in the donor join, so the bulk of the
     table is never shuffled for it; the donor table is one row per stock code.
     """
-    donors = description_donors(keyed)
+    donors = description_donors(keyed, within)
     described = keyed.where(F.col("Description").isNotNull())
     missing = (
         keyed.where(F.col("Description").isNull())
-        .join(donors, "StockCode", "left")
+        .join(donors, ["StockCode", *within], "left")
         .withColumn("Description", F.coalesce(F.col("_donor"), F.lit(default)))
         .drop("_donor")
     )
@@ -124,8 +124,8 @@ def quartile_fence(values: DataFrame, column: str, width: float = FENCE_WIDTH, w
     return Fence(column, row["q_0"], row["q_1"], width)
 
 
-def with_sale_columns(df: DataFrame) -> DataFrame:
-    """Line total, calendar parts and order size, in the clean table's column order."""
+def with_sale_columns(df: DataFrame, *carry: str) -> DataFrame:
+    """Line total, calendar parts and order size, in the clean table's column order, then ``carry``."""
     ts = F.col("InvoiceDate")
     total = F.col("Quantity") * F.col("UnitPrice")
     parts = dates.calendar_parts(ts)
@@ -142,6 +142,7 @@ def with_sale_columns(df: DataFrame) -> DataFrame:
         total.alias("TotalPrice"),
         *[c.alias(name) for name, c in parts.items()],
         money.order_size(total).alias("OrderSize"),
+        *carry,
     )
 
 

@@ -51,6 +51,12 @@ def customer_country_conflicts(clean: DataFrame, stored: DataFrame) -> DataFrame
     )
 
 
+def unstored_conflicts(conflicts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Refused pairs that an earlier, interrupted load hasn't stored yet."""
+    same = [conflicts["customer_id"] == stored["customer_id"], conflicts["country"].eqNullSafe(stored["country"])]
+    return conflicts.join(stored, same, "left_anti")
+
+
 def new_products(clean: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per unstored stock code, with the description and price of its first clean line."""
     first = first_by_row(clean.where(F.col("StockCode").isNotNull()), ["StockCode"], ["Description", "UnitPrice"])
@@ -97,7 +103,12 @@ def new_times(clean: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def keyed_sale_lines(
-    clean: DataFrame, countries: DataFrame, customers: DataFrame, products: DataFrame, times: DataFrame
+    clean: DataFrame,
+    countries: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    times: DataFrame,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Clean lines of known customers with their surrogate ids and rounded totals.
 
@@ -113,6 +124,7 @@ def keyed_sale_lines(
         "StockCode",
         "Quantity",
         money.rounded_line_total(F.col("Quantity"), F.col("UnitPrice")).alias("line_total"),
+        *carry,
     ).where(F.col("InvoiceNo").isNotNull())
     known = lines.join(customers.select("customer_id"), lines["CustomerID"] == F.col("customer_id"), "left_semi")
     # Dimension keys are renamed first: column names are case-insensitive, so ``country``
@@ -133,6 +145,7 @@ def keyed_sale_lines(
             "row_id",
             F.col("Quantity").alias("quantity"),
             "line_total",
+            *carry,
         )
     )
 

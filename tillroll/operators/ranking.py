@@ -123,3 +123,25 @@ def exact_quantiles(
         frac = F.col(f"_pos_{i}") - F.col(f"_lo_{i}")
         out.append((lo + (hi - lo) * frac).alias(f"q_{i}"))
     return picked.select(*out)
+
+
+def exact_quantiles_by(
+    df: DataFrame, group: str, value: str, probabilities: Sequence[float], weight: str | None = None
+) -> DataFrame:
+    """:func:`exact_quantiles` of every group at once: ``group, n, q_0, q_1, ...``.
+
+    All groups are ranked in one pass over range partitions, so a group that holds most of the rows
+    is spread over many tasks.  Groups without values have no row.
+    """
+    repeat = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    counts = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(repeat.cast("long").alias("_cnt"))
+    ranked = with_running(counts, [group, value], "_cnt", "_earlier")
+    sizes = ranked.groupBy(group).agg(F.min("_earlier").alias("_start"), F.sum("_cnt").alias("n"))
+    placed = ranked.join(sizes, group).withColumn("_before", F.col("_earlier") - F.col("_start"))
+
+    def quantile(p: float) -> Column:
+        pos = (F.col("n") - 1) * F.lit(float(p))
+        lo, hi = _value_at(F.floor(pos), value).cast("double"), _value_at(F.ceil(pos), value).cast("double")
+        return lo + (hi - lo) * F.first(pos - F.floor(pos))
+
+    return placed.groupBy(group).agg(F.first("n").alias("n"), *[quantile(p).alias(f"q_{i}") for i, p in enumerate(probabilities)])

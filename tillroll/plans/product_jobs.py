@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import runtime
-from tillroll.operators import products
+from tillroll.operators import prices, products
+from tillroll.operators.cleaning import CleaningRun
+from tillroll.plans.cleaning_jobs import CLEANING_CHAIN_SQL
 from tillroll.sources.tables import read_invoice_lines, read_table
 
 REPAIR_SALES_FACT_SQL = """
@@ -73,3 +75,62 @@ def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{runtime.new_work_dir(spark, 'demand')}/monthly_demand"
     products.monthly_demand(repaired, stored, read_table(spark, tables_dir, "time_dimension")).write.parquet(path)
     return products.demand_forecast(spark.read.parquet(path))
+
+
+def price_history(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Which price of each product code was in force from when to when, and what its sales brought."""
+    return prices.price_periods(CleaningRun(read_invoice_lines(spark, tables_dir), as_of).clean())
+
+
+def value_unpriced_lines(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """What lines without a usable price would have earned, since cleaning drops them although goods were sold."""
+    as_of = as_of or runtime.default_as_of()
+    return prices.unpriced_sales(read_invoice_lines(spark, tables_dir), price_history(spark, tables_dir, as_of), as_of)
+
+
+_PERIODS_SQL = (
+    CLEANING_CHAIN_SQL
+    + """
+, coded AS (SELECT *, CAST(InvoiceDate AS DATE) AS day FROM clean WHERE StockCode IS NOT NULL),
+counted AS (SELECT StockCode, day, UnitPrice, count(*) AS n FROM coded GROUP BY ALL),
+daily AS (
+  SELECT StockCode, day, UnitPrice AS price FROM counted
+  QUALIFY row_number() OVER (PARTITION BY StockCode, day ORDER BY n DESC, UnitPrice DESC) = 1
+),
+changes AS (
+  SELECT * FROM daily QUALIFY price IS DISTINCT FROM lag(price) OVER (PARTITION BY StockCode ORDER BY day)
+),
+periods AS (
+  SELECT StockCode, price, day AS valid_from, lead(day) OVER (PARTITION BY StockCode ORDER BY day) AS valid_to FROM changes
+)
+"""
+)
+
+PRICE_HISTORY_SQL = (
+    _PERIODS_SQL
+    + """
+SELECT p.StockCode AS stockcode, valid_from, valid_to, price AS unit_price, count(*) AS lines,
+       sum(TotalPrice) AS revenue, sum(Quantity * price) AS full_revenue
+FROM periods p JOIN coded c ON c.StockCode = p.StockCode AND c.day >= valid_from AND (valid_to IS NULL OR c.day < valid_to)
+GROUP BY ALL
+"""
+)
+
+VALUE_UNPRICED_LINES_SQL = (
+    _PERIODS_SQL
+    + """
+, sold AS (
+  SELECT row_id, StockCode, Quantity,
+         CASE WHEN regexp_full_match(InvoiceDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(replace(InvoiceDate, 'T', ' '), '%Y-%m-%d %H:%M:%S')
+              WHEN regexp_full_match(InvoiceDate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+                THEN try_strptime(InvoiceDate, '%m/%d/%Y %H:%M')
+         END AS ts
+  FROM raw WHERE Quantity > 0 AND StockCode IS NOT NULL AND NOT coalesce(UnitPrice > 0, false)
+)
+SELECT row_id, s.StockCode AS stockcode, Quantity AS quantity, price AS unit_price, Quantity * price AS value
+FROM sold s LEFT JOIN periods p
+  ON p.StockCode = s.StockCode AND CAST(ts AS DATE) >= valid_from AND (valid_to IS NULL OR CAST(ts AS DATE) < valid_to)
+WHERE ts BETWEEN TIMESTAMP '2010-01-01' AND current_localtimestamp()
+"""
+)

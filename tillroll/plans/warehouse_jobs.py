@@ -53,7 +53,8 @@ def load_dimensions(clean: DataFrame, wh: Warehouse, grain: str = "stockcode") -
     """
     stored = {name: wh.read(name) for name in DIMENSIONS}
     added = {"country_dimension": wh.append(loading.new_countries(clean, stored["country_dimension"]), "country_dimension")}
-    wh.append(loading.customer_country_conflicts(clean, stored["customer_dimension"]), "customer_country_conflicts")
+    conflicts = loading.customer_country_conflicts(clean, stored["customer_dimension"])
+    wh.append(loading.unstored_conflicts(conflicts, wh.rejected_countries()), "customer_country_conflicts")
     added["customer_dimension"] = wh.append(
         loading.new_customers(clean, wh.read("country_dimension"), stored["customer_dimension"]), "customer_dimension"
     )

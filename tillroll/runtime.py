@@ -36,20 +36,15 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def passing_work_dir(spark: SparkSession, label: str) -> Iterator[str]:
-    """A fresh shared folder for a run's tables and checkpoints, removed when the block ends.
+    """A fresh shared folder for a run's tables, removed when the block ends.
 
-    DataFrames built on them can't be read after that.
+    DataFrames built on them can't be read after that.  Checkpoints go to the session's own folder,
+    which other jobs share; Spark removes them with ``spark.cleaner.referenceTracking.cleanCheckpoints``.
     """
-    context = spark.sparkContext
-    usual = context.getCheckpointDir()
-    # Spark adds a folder of its own to the one it is given.
-    usual_root = usual.rsplit("/", 1)[0] if usual else shared_root(spark)
     folder = new_work_dir(spark, label)
-    context.setCheckpointDir(folder)
     try:
         yield folder
     finally:
-        context.setCheckpointDir(usual_root)
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 

@@ -86,6 +86,17 @@ SALES_FACT = T.StructType(
     ]
 )
 
+# New customers' further countries, which the load refuses.
+CUSTOMER_COUNTRY_CONFLICTS = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("first_row_id", T.LongType()),
+        T.StructField("kept_country", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 WAREHOUSE_TABLES = {
     "country_dimension": COUNTRY_DIMENSION,
     "customer_dimension": CUSTOMER_DIMENSION,
