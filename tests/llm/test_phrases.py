@@ -45,7 +45,7 @@ def mined(docs, **options):
 def test_phrases_equal_a_full_count(spark, monkeypatch, bundle):
     monkeypatch.setattr(phrases, "BUNDLE_WORDS", bundle)
     monkeypatch.setattr(phrases, "TILE_BITS", 3)
-    monkeypatch.setattr(phrases, "DENSE_PAIRS", 40)
+    monkeypatch.setattr(phrases, "SLICE_WORDS", 5000)
     chance, pool = random.Random(1), words(2, 60)
     often = [1 / (1 + i) for i in range(len(pool))]
     fixed = [pool[5:7], pool[20:23], pool[30:34], [pool[1], pool[1]]]
@@ -66,7 +66,10 @@ def test_pairs_are_counted_the_same_in_dense_and_sparse_tiles():
     chance = np.random.default_rng(1)
     ids = np.minimum(chance.zipf(1.3, size=(2, 600_000)), 5_000)
     pairs = collections.Counter(zip(*ids.tolist()))
-    assert {(a, b): n for a, b, n in zip(*map(np.ndarray.tolist, phrases.count_pairs(*ids)))} == pairs
+    once = phrases.count_pairs(*ids)
+    twice = phrases.count_pairs(*np.concatenate([once, once], axis=1))
+    assert {(a, b): n for a, b, n in zip(*map(np.ndarray.tolist, once))} == pairs
+    assert {(a, b): n / 2 for a, b, n in zip(*map(np.ndarray.tolist, twice))} == pairs
 
 
 def test_phrases_of_odd_rows(spark):

@@ -1,11 +1,11 @@
 """Phrase collocations: frequent runs of two to four words that hold together, per language.
 
-Frequent words are numbered by how often they occur, so that small numbers are common.  Counting
-pairs of neighbouring numbers cuts the square of all pairs into tiles: in a tile with many pairs
-every pair has an address of its own and is counted by one dense ``bincount``, in the others the
-pairs are sorted and counted as coordinates.  Frequent pairs are then numbered by frequency in
-turn.  Two pairs that overlap in a word are a run of three, two of those a run of four, so the same
-step counts them all.
+Frequent words are numbered by how often they occur, so that small numbers are common.  Bands of
+numbers that double in width cut the square of all pairs of neighbours into tiles, each with a
+similar share of the text.  In the tile of the most common words every pair has an address of its
+own and is counted by one dense ``bincount``; in the others pairs are sorted and counted as
+coordinates.  Frequent pairs are then numbered by frequency in turn.  Two pairs that overlap in a
+word are a run of three, two of those a run of four, so the same step counts them all.
 
 Tasks work on bundles of texts.  A bundle keeps its words as numbers of its own; joins bring the
 common numbers of just those words and pairs that it holds, so no task needs the whole vocabulary.
@@ -36,19 +36,26 @@ COVERED_PERCENT = 80
 SCORE_SCALE = 2_000_000
 NO_LANGUAGE = "und"
 # Words per bundle; a longer text is a bundle of its own.
-BUNDLE_WORDS = 1 << 22
+BUNDLE_WORDS = 1 << 20
+# The first band holds the numbers of so many bits; each further band is as wide as all before it.
 TILE_BITS = 10
-# Tiles with at least this many pairs are counted densely.
-DENSE_PAIRS = 1 << (2 * TILE_BITS - 2)
+# Tiles are cut into more slices the more words there are, so that none outgrows a task.
+SLICE_WORDS = 1 << 24
 
 
 def packed(ids: np.ndarray) -> bytes:
-    """Numbers byte by byte, all lowest bytes first: the upper ones are mostly zero and compress to nothing."""
-    return np.ascontiguousarray(ids.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Numbers byte by byte, all lowest bytes first, without the upper bytes that none of them needs."""
+    width = (int(ids.max(initial=1)).bit_length() + 7) // 8
+    parts = np.ascontiguousarray(ids, "<i8").view(np.uint8).reshape(-1, 8)[:, :width]
+    return bytes([width]) + parts.T.tobytes()
 
 
 def unpacked(data: pa.Scalar) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T).view("<i8").ravel()
+    parts = np.frombuffer(data.as_buffer(), np.uint8)
+    width = int(parts[0])
+    ids = np.zeros(((len(parts) - 1) // width, 8), np.uint8)
+    ids[:, :width] = parts[1:].reshape(width, -1).T
+    return ids.view("<i8").ravel()
 
 
 def bundle_texts(docs: DataFrame) -> DataFrame:
@@ -96,26 +103,27 @@ def bundle_texts(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(encode, "bundle long, lang string, codes binary, words array<binary>, counts array<long>")
 
 
-def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs and how often each occurs, counted tile by tile."""
-    if not len(first):
-        return first, second, first
-    side, mask = 1 << TILE_BITS, (1 << TILE_BITS) - 1
-    across = (int(second.max()) >> TILE_BITS) + 1
-    tile = (first >> TILE_BITS) * across + (second >> TILE_BITS)
-    cell = ((first & mask) << TILE_BITS) | (second & mask)
-    tiles, sizes = np.unique(tile, return_counts=True)
-    rest, found = np.ones(len(tile), bool), []
-    for full in tiles[sizes >= DENSE_PAIRS]:
-        inside = tile == full
-        counts = np.bincount(cell[inside], minlength=side * side)
-        cells = np.flatnonzero(counts)
-        found.append((np.full(len(cells), full), cells, counts[cells]))
-        rest &= ~inside
-    pairs, counts = np.unique((tile[rest] << 2 * TILE_BITS) | cell[rest], return_counts=True)
-    found.append((pairs >> 2 * TILE_BITS, pairs & (side * side - 1), counts))
-    tile, cell, counts = map(np.concatenate, zip(*found))
-    return (tile // across << TILE_BITS) | (cell >> TILE_BITS), (tile % across << TILE_BITS) | (cell & mask), counts
+def count_pairs(first: np.ndarray, second: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The distinct pairs and how often each occurs; with ``times``, each given pair stands for so many."""
+    head = (first | second) < 1 << TILE_BITS
+    cells = np.bincount((first[head] << TILE_BITS) | second[head], None if times is None else times[head])
+    filled = np.flatnonzero(cells)
+    width = int(second.max(initial=0)) + 1
+    pairs = first[~head] * width + second[~head]
+    if times is None:
+        pairs, counts = np.unique(pairs, return_counts=True)
+    else:
+        pairs, place = np.unique(pairs, return_inverse=True)
+        counts = np.bincount(place, times[~head])
+    return (
+        np.concatenate([filled >> TILE_BITS, pairs // width]),
+        np.concatenate([filled & ((1 << TILE_BITS) - 1), pairs % width]),
+        np.concatenate([cells[filled], counts]).astype(np.int64),
+    )
+
+
+def _bands(ids: np.ndarray) -> np.ndarray:
+    return np.maximum(np.frexp(ids)[1] - TILE_BITS, 0).astype(np.int64)
 
 
 def _neighbours(ids: np.ndarray) -> np.ndarray:
@@ -123,21 +131,40 @@ def _neighbours(ids: np.ndarray) -> np.ndarray:
     return np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
 
 
-def pair_counts(sequences: DataFrame) -> DataFrame:
-    """``bundle, first, second, count`` of neighbouring numbers in every bundle."""
+def _columns(data: Iterable[pa.Scalar]) -> np.ndarray:
+    """Packed tables of three columns, one below the other."""
+    return np.concatenate([unpacked(x).reshape(3, -1) for x in data], axis=1)
+
+
+def pair_counts(sequences: DataFrame, slices: int) -> DataFrame:
+    """``bundle, part, pairs``: neighbouring numbers and their counts in every bundle, by slice of a tile."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for bundle, data in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = unpacked(data)
                 at = _neighbours(ids)
-                found = count_pairs(ids[at], ids[at + 1])
-                columns = [np.full(len(found[0]), bundle), *found]
-                table = pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names=names)
-                yield from (table.slice(i, 1 << 16) for i in range(0, len(table), 1 << 16))
+                pairs = np.stack(count_pairs(ids[at], ids[at + 1]))
+                part = (_bands(pairs[0]) * 64 + _bands(pairs[1])) * slices + (31 * pairs[0] + pairs[1]) % slices
+                order = np.argsort(part, kind="stable")
+                parts, starts = np.unique(part[order], return_index=True)
+                cut = [packed(x) for x in np.split(pairs[:, order], starts[1:], axis=1)] if len(parts) else []
+                columns = [pa.array([bundle] * len(parts), pa.int64()), pa.array(parts), pa.array(cut, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["bundle", "part", "pairs"])
+
+    return sequences.select("bundle", "ids").mapInArrow(count, "bundle long, part long, pairs binary")
+
 
-    names = ["bundle", "first", "second", "count"]
-    return sequences.select("bundle", "ids").mapInArrow(count, ", ".join(f"{n} long" for n in names))
+def frequent_pairs(pairs: DataFrame) -> DataFrame:
+    """``part, first, second, count`` of the pairs that all bundles together hold often enough."""
+
+    def merge(table: pa.Table) -> pa.Table:
+        found = np.stack(count_pairs(*_columns(table.column("pairs"))))
+        found = found[:, found[2] >= LEAST_COUNT]
+        part = np.full(found.shape[1], table.column("part")[0].as_py())
+        return pa.table(dict(zip(("part", "first", "second", "count"), [part, *found])))
+
+    return pairs.groupBy("part").applyInArrow(merge, "part long, first long, second long, count long")
 
 
 def number_words(bundles: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -157,26 +184,46 @@ def number_words(bundles: DataFrame, numbers: DataFrame) -> DataFrame:
     return bundles.select("bundle", "codes").join(known, "bundle", "left").mapInArrow(number, "bundle long, ids binary")
 
 
-def number_pairs(sequences: DataFrame, numbers: DataFrame) -> DataFrame:
-    """``bundle, ids``: each place gets the number of the pair that begins there, 0 if it has none."""
+def _looked_up(first: np.ndarray, second: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The numbers of the given pairs, 0 where ``known`` (first, second, number) has none."""
+    width = int(max(second.max(initial=0), known[1].max(initial=0))) + 1
+    pairs = known[0] * width + known[1]
+    order = np.argsort(pairs)
+    asked = first * width + second
+    place = order[np.minimum(np.searchsorted(pairs, asked, sorter=order), len(pairs) - 1)]
+    return np.where(pairs[place] == asked, known[2][place], 0)
+
+
+def number_pairs(sequences: DataFrame, pairs: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``bundle, ids``: each place gets the number of the pair that begins there, 0 if it has none.
+
+    ``pairs`` comes from :func:`pair_counts`; ``numbers`` has ``part, first, second, id``.
+    """
+
+    def common(held: pa.Table, numbered: pa.Table) -> pa.Table:
+        bundles, found = [], []
+        if held.num_rows and numbered.num_rows:
+            known = np.stack([numbered.column(c).to_numpy() for c in ("first", "second", "id")])
+            for bundle, data in zip(held.column("bundle").to_pylist(), held.column("pairs")):
+                first, second, _ = _columns([data])
+                ids = _looked_up(first, second, known)
+                if ids.any():
+                    bundles.append(bundle)
+                    found.append(packed(np.stack([first, second, ids])[:, ids > 0]))
+        return pa.table({"bundle": pa.array(bundles, pa.int64()), "known": pa.array(found, pa.binary())})
 
     def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                ids, known = unpacked(batch.column(1)[row]), batch.column(2)[row].values
-                first, second, common = (known.field(k).to_numpy() for k in ("first", "second", "id"))
-                order = np.lexsort((second, first))
-                width = int(max(second.max(), ids.max())) + 1
-                pairs = (first * width + second)[order]
+                ids = unpacked(batch.column(1)[row])
                 at = _neighbours(ids)
-                asked = ids[at] * width + ids[at + 1]
-                place = np.minimum(np.searchsorted(pairs, asked), len(pairs) - 1)
                 out = np.zeros(len(ids), np.int64)
-                out[at] = np.where(pairs[place] == asked, common[order][place], 0)
+                out[at] = _looked_up(ids[at], ids[at + 1], _columns(batch.column(2)[row].values))
                 result = pa.array([packed(out)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, 1), result], names=["bundle", "ids"])
 
-    known = numbers.groupBy("bundle").agg(F.collect_list(F.struct("first", "second", "id")).alias("known"))
+    known = pairs.groupBy("part").cogroup(numbers.groupBy("part")).applyInArrow(common, "bundle long, known binary")
+    known = known.groupBy("bundle").agg(F.collect_list("known").alias("known"))
     return sequences.join(known, "bundle").mapInArrow(number, "bundle long, ids binary")
 
 
@@ -185,15 +232,15 @@ def _ranked(phrases: DataFrame) -> DataFrame:
     return with_global_rank(phrases.withColumn("_rare", -F.col("count")), ["_rare", "lang", "phrase"], "id").drop("_rare")
 
 
-def _joined(pairs: DataFrame, parts: DataFrame, words: int) -> DataFrame:
+def _joined(pairs: DataFrame, shorter: DataFrame, words: int) -> DataFrame:
     """Frequent pairs of phrases as phrases one word longer.
 
     ``starts`` and ``ends`` hold the counts of a phrase's first 1, 2, ... words and of its last ones.
     """
-    counted = pairs.groupBy("first", "second").agg(F.sum("count").alias("count")).where(F.col("count") >= LEAST_COUNT)
-    head = parts.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("_head"), "starts")
-    tail = parts.select(F.col("id").alias("second"), F.substring_index("phrase", " ", -1).alias("_last"), "ends")
-    return counted.join(head, "first").join(tail, "second").select(
+    head = shorter.select(F.col("id").alias("first"), "lang", F.col("phrase").alias("_head"), "starts")
+    tail = shorter.select(F.col("id").alias("second"), F.substring_index("phrase", " ", -1).alias("_last"), "ends")
+    return pairs.join(head, "first").join(tail, "second").select(
+        "part",
         "first",
         "second",
         "lang",
@@ -223,12 +270,13 @@ def count_phrases(docs: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     words = words.withColumns({"starts": F.array("count"), "ends": F.array("count"), "words": F.lit(1)})
     levels = [stored(_ranked(words), "1")]
     sequences = stored(number_words(bundles, held.join(levels[0].select("lang", "phrase", "id"), ["lang", "phrase"])), "ids-1")
+    slices = 1 + (totals.agg(F.sum("n")).first()[0] or 0) // SLICE_WORDS
     for size in range(2, LONGEST + 1):
-        pairs = stored(pair_counts(sequences), f"pairs-{size}")
-        levels.append(stored(_ranked(_joined(pairs, levels[-1], size)), str(size)))
+        pairs = stored(pair_counts(sequences, slices), f"pairs-{size}")
+        levels.append(stored(_ranked(_joined(frequent_pairs(pairs), levels[-1], size)), str(size)))
         if size < LONGEST:
-            known = pairs.join(levels[-1].select("first", "second", "id"), ["first", "second"])
-            sequences = stored(number_pairs(sequences, known), f"ids-{size}")
+            numbers = levels[-1].select("part", "first", "second", "id")
+            sequences = stored(number_pairs(sequences, pairs, numbers), f"ids-{size}")
     return totals, levels
 
 
