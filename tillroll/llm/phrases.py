@@ -40,7 +40,7 @@ BUNDLE_WORDS = 1 << 20
 # The first band holds the numbers of so many bits; each further band is as wide as all before it.
 TILE_BITS = 10
 # Tiles are cut into more slices the more words there are, so that none outgrows a task.
-SLICE_WORDS = 1 << 24
+SLICE_WORDS = 1 << 26
 
 
 def packed(ids: np.ndarray) -> bytes:
