@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import lifetimes
+from tillroll import runtime
+from tillroll.operators import lifetimes, purchasing
 from tillroll.sources.tables import read_table
 
 
@@ -15,6 +17,36 @@ def customer_retention_curves(spark: SparkSession, tables_dir: str, gap: int = l
     return lifetimes.retention_curves(sales, gap)
 
 
+def expected_customer_value(spark: SparkSession, tables_dir: str, horizon: int = 90) -> DataFrame:
+    """How often each customer will buy in the next ``horizon`` days and what that is worth.
+
+    The model learns from all but the last ``horizon`` days stored; ``actual_days`` shows what happened
+    in them.  Beside the result, the run's folder holds ``model`` (the fitted parameters) and ``totals``
+    (expected and actual buying days of all customers).
+    """
+    work = runtime.new_work_dir(spark, "customer-value")
+    times = read_table(spark, tables_dir, "time_dimension").select("time_id", F.to_date("invoice_date").alias("invoice_date"))
+    sales = read_table(spark, tables_dir, "sales_fact").select("customer_id", "time_id", "total_price").join(times, "time_id")
+    sales = sales.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
+    sales.groupBy("customer_id", "invoice_date").agg(F.sum("total_price").alias("total_price")).write.parquet(f"{work}/days")
+    days = spark.read.parquet(f"{work}/days")
+    last = days.agg(F.max("invoice_date")).first()[0]
+    purchasing.purchase_figures(days, F.date_sub(F.lit(last).cast("date"), horizon)).write.parquet(f"{work}/figures")
+    figures = spark.read.parquet(f"{work}/figures")
+    model = purchasing.fit_purchases(figures)
+    if model is None:
+        expected = figures.withColumn("expected_days", F.lit(None).cast("double"))
+    else:
+        spark.createDataFrame([model]).write.parquet(f"{work}/model")
+        expected = purchasing.with_expected_days(figures, model, horizon)
+    value = (F.col("expected_days") * F.col("value_per_day")).alias("expected_value")
+    result = expected.select("customer_id", "repeats", "recency", "age", "expected_days", value, "actual_days")
+    result.write.parquet(f"{work}/customers")
+    result = spark.read.parquet(f"{work}/customers")
+    result.agg(F.sum("expected_days").alias("expected_days"), F.sum("actual_days").alias("actual_days")).write.parquet(f"{work}/totals")
+    return result
+
+
 CUSTOMER_RETENTION_CURVES_SQL = """
 WITH months AS (
   SELECT customer_id, date_trunc('month', min(invoice_date)) AS cohort, date_trunc('month', max(invoice_date)) AS last
