@@ -7,6 +7,8 @@ so the same invoice is always in or out.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from tillroll.operators.cleaning import FENCE_WIDTH, Fence
 HLL_LG_K = 14
 # Percentile sketch accuracy: rank error at most n / PERCENTILE_ACCURACY.
 PERCENTILE_ACCURACY = 10_000
+# Theta sketch size: exact up to 2^13 customers, then about 1.1% relative standard error.
+THETA_LG_K = 13
+EVERY_COUNTRY = "All"
 _TWO_TO_63 = 9.223372036854775808e18
 
 
@@ -30,6 +35,31 @@ def approx_distinct_customers(fact: DataFrame, times: DataFrame, countries: Data
     )
 
 
+def daily_customers(fact: DataFrame, times: DataFrame, countries: DataFrame, lg_k: int = THETA_LG_K) -> DataFrame:
+    """One summary of the customers per date and country of sale: ``date, country, customers`` (a mergeable sketch)."""
+    t = times.select("time_id", F.to_date("invoice_date").alias("date")).where(F.col("date").isNotNull())
+    sales = fact.select("customer_id", "time_id", "country_id").join(t, "time_id").join(countries, "country_id")
+    return sales.groupBy("date", "country").agg(F.theta_sketch_agg("customer_id", lg_k).alias("customers"))
+
+
+def customers_in_ranges(daily: DataFrame, ranges: list[tuple[dt.date, dt.date]], lg_k: int = THETA_LG_K) -> DataFrame:
+    """Distinct customers per range (first and last date, both included) and country, and for all countries together.
+
+    Days that no range tells apart are merged once; ranges then merge these stretches instead of days.
+    """
+    spark = daily.sparkSession
+    asked = spark.createDataFrame(sorted(set(ranges)), "date_from date, date_to date")
+    cuts = sorted({day for first, last in ranges for day in (first, last + dt.timedelta(days=1))})
+    stretches = spark.createDataFrame(list(zip(cuts, cuts[1:], strict=False)), "start date, stop date")
+    merged = F.theta_union_agg("customers", lg_k).alias("customers")
+    inside = (F.col("date") >= F.col("start")) & (F.col("date") < F.col("stop"))
+    by_country = daily.join(F.broadcast(stretches), inside).groupBy("start", "country").agg(merged)
+    together = by_country.groupBy("start").agg(merged).select("start", F.lit(EVERY_COUNTRY).alias("country"), "customers")
+    held = (F.col("start") >= F.col("date_from")) & (F.col("start") <= F.col("date_to"))
+    found = by_country.unionByName(together).join(F.broadcast(asked), held).groupBy("date_from", "date_to", "country").agg(merged)
+    return found.select("date_from", "date_to", "country", F.theta_sketch_estimate("customers").alias("customers"))
+
+
 def approx_fence(values: DataFrame, column: str, accuracy: int = PERCENTILE_ACCURACY, width: float = FENCE_WIDTH) -> Fence:
     """Fence from approximate quartiles (values present in the input, rank within n / accuracy)."""
     qs = values.agg(F.percentile_approx(column, [0.25, 0.75], accuracy).alias("_q")).first()["_q"]

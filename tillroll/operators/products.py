@@ -143,6 +143,14 @@ def monthly_demand(repaired: DataFrame, products: DataFrame, times: DataFrame) -
     )
 
 
+def daily_units(repaired: DataFrame, products: DataFrame, times: DataFrame) -> DataFrame:
+    """Units per stock code and date, from repaired facts; dates whose units aren't above 0 are left out."""
+    codes = products.groupBy("product_id").agg(F.min("stockcode").alias("stockcode"))
+    dated = times.select("time_id", F.to_date("invoice_date").alias("date")).where(F.col("date").isNotNull())
+    sold = repaired.join(codes, "product_id").join(dated, "time_id")
+    return sold.groupBy("stockcode", "date").agg(F.sum("quantity").alias("units")).where(F.col("units") > 0)
+
+
 def _trend(months: np.ndarray, origin: int) -> np.ndarray:
     """One row of trend terms per month number (12 × year + month − 1), time counted from ``origin``."""
     angle = 2 * np.pi * (months % 12 + 1) / 12

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import runtime
-from tillroll.operators import prices, products
+from tillroll.operators import articles, prices, products, slow_demand
 from tillroll.operators.cleaning import CleaningRun
 from tillroll.plans.cleaning_jobs import CLEANING_CHAIN_SQL
 from tillroll.sources.tables import read_invoice_lines, read_table
@@ -77,6 +77,39 @@ def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.demand_forecast(spark.read.parquet(path))
 
 
+def slow_product_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's units of codes that sell only now and then, with past errors beside those of the yearly trend."""
+    stored = read_table(spark, tables_dir, "product_dimension")
+    repaired = products.repaired_facts(read_table(spark, tables_dir, "sales_fact"), stored)
+    path = f"{runtime.new_work_dir(spark, 'slow-demand')}/daily_units"
+    products.daily_units(repaired, stored, read_table(spark, tables_dir, "time_dimension")).write.parquet(path)
+    return slow_demand.slow_forecast(spark.read.parquet(path))
+
+
+def same_product_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product codes that stand for the same article because a code or description was typed differently."""
+    return articles.same_articles(read_table(spark, tables_dir, "product_dimension"))
+
+
+SAME_PRODUCT_CODES_SQL = """
+WITH RECURSIVE texts AS (
+  SELECT DISTINCT stockcode, lower(trim(description)) AS text, regexp_replace(description, '[^0-9]', '', 'g') AS digits
+  FROM product_dimension WHERE stockcode IS NOT NULL
+), links AS (
+  SELECT DISTINCT a.stockcode AS a, b.stockcode AS b FROM texts a JOIN texts b
+    ON a.digits = b.digits AND abs(length(a.text) - length(b.text)) <= 1 AND a.text <> '' AND b.text <> ''
+   AND damerau_levenshtein(a.text, b.text) <= 1
+  UNION
+  SELECT a.stockcode, b.stockcode FROM texts a JOIN texts b ON lower(a.stockcode) = lower(b.stockcode)
+), reached AS (
+  SELECT a, b FROM links
+  UNION
+  SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a
+)
+SELECT a AS stockcode, min(b) AS article, count(DISTINCT b) AS codes FROM reached GROUP BY a HAVING count(DISTINCT b) > 1
+"""
+
+
 def price_history(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Which price of each product code was in force from when to when, and what its sales brought."""
     return prices.price_periods(CleaningRun(read_invoice_lines(spark, tables_dir), as_of).clean())
