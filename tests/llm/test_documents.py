@@ -248,7 +248,7 @@ def test_shards_are_even_and_reproducible(spark):
 def test_mixture_reaches_its_weights_without_losing_documents(spark):
     texts = [prose(i, 30) for i in range(400)]
     docs = table(spark, texts, sources={i: "b" if i < 60 else "c" for i in range(100)})
-    uses = mixing.mixing_schedule(docs, mixing.MixingTarget(entropy=0.9, repeats=3.0)).collect()
+    uses = mixing.mixing_schedule(docs, tokenizer(), mixing.MixingTarget(entropy=0.9, repeats=3.0)).collect()
     assert {r["doc_id"] for r in uses} == set(range(400))
     times = collections.Counter(r["doc_id"] for r in uses)
     assert max(times.values()) <= 3
@@ -256,10 +256,35 @@ def test_mixture_reaches_its_weights_without_losing_documents(spark):
     for r in uses:
         real[r["source"]] += r["tokens"] / sum(x["tokens"] for x in uses)
     assert all(abs(real[r["source"]] - r["weight"]) < 0.01 for r in uses)
-    mixed = collections.Counter(r["doc_id"] for r in mixing.mixed_documents(docs, mixing.MixingTarget(0.9, 3.0)).collect())
+    mixed = collections.Counter(r["doc_id"] for r in mixing.mixed_documents(docs, tokenizer(), mixing.MixingTarget(0.9, 3.0)).collect())
     assert mixed == times
-    small = mixing.mixing_schedule(docs, mixing.MixingTarget(entropy=0.0, budget=3100))
-    assert abs(small.agg(F.sum("tokens")).first()[0] - 3100) <= 3 * 31
+    small = mixing.mixing_schedule(docs, tokenizer(), mixing.MixingTarget(entropy=0.0, budget=10_000))
+    assert abs(small.agg(F.sum("tokens")).first()[0] - 10_000) <= 3 * max(r["tokens"] for r in uses)
+
+
+def test_sources_weigh_what_their_packed_documents_do(spark):
+    # The second source has no blanks, so a whole text is one word.
+    texts = [prose(i, 60) for i in range(40)] + ["漢字仮名交じり文" * 40 + str(i) for i in range(40)]
+    docs = table(spark, texts, sources={i: "b" for i in range(40, 80)})
+    packed = packing.tokenised_pieces(docs, tokenizer()).groupBy("doc_id").agg(F.sum("length")).collect()
+    uses = mixing.mixing_schedule(docs, tokenizer(), mixing.MixingTarget(entropy=0.0)).collect()
+    assert sorted((r["doc_id"], r["tokens"]) for r in uses) == sorted(map(tuple, packed))
+
+
+def test_operators_return_columns_named_like_their_own(spark):
+    names = ["repeats", "_gone_words", "_source", "_key", "_bound", "_gone_lines", "tokens", "weight"]
+    docs = table(spark, [prose(i, 60) for i in range(5)]).select("*", *[F.lit(n).alias(n) for n in names])
+    for apply in (line_rules.cleaned_documents, lambda d: mixing.mixed_documents(d, tokenizer())):
+        found = apply(docs)
+        assert found.columns == docs.columns and found.exceptAll(docs).count() == 0 and found.count() == 5
+
+
+def test_documents_are_judged_without_their_shared_lines(spark):
+    shared = " ".join(words(99, 14))
+    docs = table(spark, [prose(i, 48 if i else 60) + "\n" + shared for i in range(30)])
+    limits = line_rules.LineLimits(documents=20)
+    assert [r["doc_id"] for r in line_rules.judge_documents(docs, limits).where("kept").collect()] == [0]
+    assert [r["doc_id"] for r in line_rules.cleaned_documents(docs, limits).collect()] == [0]
 
 
 def test_license_notices_are_found_with_their_place(spark):
@@ -303,8 +328,8 @@ def test_related_licenses_are_told_apart(spark):
         line_rules.cleaned_documents,
         simhash.near_duplicates,
         simhash.without_near_duplicates,
-        mixing.mixing_schedule,
-        mixing.mixed_documents,
+        lambda docs: mixing.mixing_schedule(docs, tokenizer()),
+        lambda docs: mixing.mixed_documents(docs, tokenizer()),
         sharding.shard_documents,
         licenses.license_matches,
         lambda docs: packing.pack_documents(docs, tokenizer()),

@@ -39,6 +39,13 @@ def test_neighbours_of_few_and_no_vectors(spark):
     assert neighbours.nearest_vectors(table.where("false"), F.col("vec_id") == 0).count() == 0
 
 
+def test_small_tables_return_every_candidate(spark):
+    vectors = np.random.default_rng(8).normal(size=(15, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(table, F.col("vec_id") >= 0).collect()
+    assert {(r["query_id"], r["vec_id"]) for r in found} == {(a, b) for a in range(15) for b in range(15) if a != b}
+
+
 def test_archives_round_trip(spark):
     big, small = "é" + "<p>x</p>" * 300, "short"
     pages = [(1, "http://a/1", big), (2, None, big), (3, "http://a/3\r\nX: y", small), (4, "u", small), (5, "u", None), (6, "u", "\r\n\r\n" + big), (None, None, big)]

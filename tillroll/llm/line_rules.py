@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import runtime
-from tillroll.llm.text import BLANKS, let, read_documents, without, words
+from tillroll.llm.text import BLANKS, let, read_documents, set_aside, without, words
 
 SYMBOLS = "#*$%&|<>"
 HAS_WORD = r"[^\x20\x09-\x0D]"
@@ -174,6 +174,7 @@ def judge_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataF
     repeats = 100 * F.col("n_repeat_words") > limits.repeated_percent * F.col("n_words")
     failed = (F.col("n_words") < limits.least_words) | repeats
     gone = F.coalesce(F.col("n_removed_words"), F.lit(0))
+    depleted = (gone > limits.depleted * F.col("n_words")) | (F.col("n_words") - gone < limits.least_words)
     return measured.join(removed, "_text", "left").select(
         "doc_id",
         "n_words",
@@ -182,7 +183,7 @@ def judge_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataF
         "n_dup_lines",
         "n_repeat_words",
         failed.alias("base_failed"),
-        (~failed & (gone <= limits.depleted * F.col("n_words"))).alias("kept"),
+        (~failed & ~depleted).alias("kept"),
         F.coalesce(F.col("n_removed_lines"), F.lit(0)).alias("n_removed_lines"),
         gone.alias("n_removed_words"),
     )
@@ -193,6 +194,8 @@ def cleaned_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> Dat
 
     ``n_chars``, where present, follows the new text.
     """
+    columns = docs.columns
+    docs, given = set_aside(docs, ("text", "source"))
     removed = shared_lines(docs, limits).groupBy(F.col("_text").alias("_gone_text")).agg(
         F.collect_set("_line").alias("_gone_lines"), F.sum("_line_words").alias("_gone_words")
     )
@@ -200,7 +203,7 @@ def cleaned_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> Dat
     split = words(F.col("text"))
     passes = let(
         split,
-        lambda w: (F.size(w) >= limits.least_words)
+        lambda w: (F.size(w) - F.coalesce(F.col("_gone_words"), F.lit(0)) >= limits.least_words)
         & (F.coalesce(F.col("_gone_words"), F.lit(0)) <= limits.depleted * F.size(w))
         & (100 * _words_in_repeats(w) <= limits.repeated_percent * F.size(w)),
     )
@@ -212,8 +215,8 @@ def cleaned_documents(docs: DataFrame, limits: LineLimits = LineLimits()) -> Dat
         ),
     )
     text = F.when(F.col("_gone_lines").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
-    kept = joined.where(passes).withColumn("text", text).select(*docs.columns)
-    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
+    kept = joined.where(passes).withColumn("text", text).select(*given)
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in columns else kept
 
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,17 +10,18 @@ used up.  Unless a total budget is given, it is just large enough that no source
 from __future__ import annotations
 
 import math
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import runtime
-from tillroll.llm.text import read_documents, words
+from tillroll.llm.packing import with_token_counts
+from tillroll.llm.text import read_documents, set_aside
 
 # A block's order is cut into this many ranges, so that running totals never gather a source in one task.
 ORDER_RANGES = 4096
-BROADCAST_SOURCES = 100_000
 _HALVINGS_PER_PASS = 5
 
 
@@ -41,10 +42,14 @@ def _source() -> Column:
     return F.coalesce(F.col("source"), F.lit(""))
 
 
-def token_rows(docs: DataFrame) -> DataFrame:
-    """``doc_id, _source, _key, tokens``; a document's tokens are its words and one end."""
-    tokens = (F.size(words(F.col("text"))) + 1).cast("long")
-    return docs.select("doc_id", _source().alias("_source"), _row_key().alias("_key"), tokens.alias("tokens"))
+def token_rows(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``doc_id, _source, _key, tokens``; a document's tokens are those it is packed with, its end included.
+
+    The rows are checkpointed, so that texts are tokenised once.
+    """
+    runtime.ensure_checkpoint_dir(docs.sparkSession)
+    rows = docs.select("doc_id", _source().alias("_source"), _row_key().alias("_key"), "text")
+    return with_token_counts(rows, tokenizer_path).checkpoint()
 
 
 def _row_key() -> Column:
@@ -108,15 +113,16 @@ def _order(block: Column, seed: int) -> Column:
     return F.xxhash64("_key", block, F.lit(seed))
 
 
-def _by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """Join what is known of each source; few sources are broadcast, many are left to the planner."""
-    few = sources.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
-    return rows.join(F.broadcast(sources) if few else sources, "_source")
+def _stored(sources: DataFrame) -> DataFrame:
+    """A table of sources, written so that the planner knows its size when it joins documents to it."""
+    path = runtime.new_work_dir(sources.sparkSession, "sources")
+    sources.write.parquet(path)
+    return sources.sparkSession.read.schema(sources.schema).parquet(path)
 
 
 def _scheduled(rows: DataFrame, weights: DataFrame, first_block: Column, target: MixingTarget) -> DataFrame:
     """Rows once per block from ``first_block`` on, with their token offset in the block, as far as budgets go."""
-    uses = _by_source(rows, weights).where(first_block < F.col("repeats"))
+    uses = rows.join(weights, "_source").where(first_block < F.col("repeats"))
     last = F.ceil("repeats").cast("int") - 1
     uses = uses.withColumn("block", F.explode(F.sequence(first_block.cast("int"), last)))
     uses = uses.withColumn("_order", _order(F.col("block"), target.seed))
@@ -132,38 +138,38 @@ def _scheduled(rows: DataFrame, weights: DataFrame, first_block: Column, target:
     return placed.withColumn("start", start).where(start < F.col("_source_tokens") * (F.col("repeats") - F.col("block")))
 
 
-def mixing_schedule(docs: DataFrame, target: MixingTarget = MixingTarget()) -> DataFrame:
+def mixing_schedule(docs: DataFrame, tokenizer_path: str, target: MixingTarget = MixingTarget()) -> DataFrame:
     """``doc_id, source, tokens, weight, block, start``: every use of every document.
 
     ``start`` is the number of tokens before the document in its source's block.  A NULL source
     is one more source, named by the empty text; NULL texts have one token.  Repeated rows and
     NULL ids are used like any other; an empty table gives an empty result.
     """
-    rows = token_rows(docs)
-    uses = _scheduled(rows, source_weights(rows, target), F.lit(0), target)
+    rows = token_rows(docs, tokenizer_path)
+    uses = _scheduled(rows, _stored(source_weights(rows, target)), F.lit(0), target)
     return uses.select("doc_id", F.col("_source").alias("source"), "tokens", "weight", "block", "start")
 
 
-def mixed_documents(docs: DataFrame, target: MixingTarget = MixingTarget()) -> DataFrame:
+def mixed_documents(docs: DataFrame, tokenizer_path: str, target: MixingTarget = MixingTarget()) -> DataFrame:
     """The documents as often as the schedule uses them; the columns of ``docs``.
 
     Only the last, partial block of a source needs a decision per document.  It takes the first
     documents in the block's order, so a bound on that order per source is enough, and texts are
     never shuffled.
     """
-    rows = token_rows(docs)
-    weights = source_weights(rows, target)
+    docs, given = set_aside(docs, ("doc_id", "text", "source"))
+    rows = token_rows(docs, tokenizer_path)
+    weights = _stored(source_weights(rows, target))
     whole = F.floor("repeats")
     last = _scheduled(rows, weights, whole, target).groupBy("_source").agg(F.max("_order").alias("_bound"))
     sources = weights.join(last, "_source", "left").select("_source", "repeats", "_bound")
-    runtime.ensure_checkpoint_dir(docs.sparkSession)
     marked = docs.withColumns({"_source": _source(), "_key": _row_key()})
-    known = _by_source(marked, sources.checkpoint())
+    known = marked.join(_stored(sources), "_source")
     in_last = F.coalesce(_order(whole.cast("int"), target.seed) <= F.col("_bound"), F.lit(False))
     times = whole.cast("int") + in_last.cast("int")
-    return known.withColumn("_use", F.explode(F.array_repeat(F.lit(1), times))).select(*docs.columns)
+    return known.withColumn("_use", F.explode(F.array_repeat(F.lit(1), times))).select(*given)
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mixing schedule of all documents."""
-    return mixing_schedule(read_documents(spark, tables_dir))
+    return mixing_schedule(read_documents(spark, tables_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

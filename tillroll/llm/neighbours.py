@@ -14,6 +14,7 @@ visits.  Equal vectors are searched once.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import runtime
-from tillroll.llm.text import hashed_sample, read_documents
+from tillroll.llm.text import hashed_sample, pickled_broadcast, read_documents
 
 TABLES = 2
 PROJECTIONS = 8
@@ -57,6 +58,8 @@ class ProbeIndex:
     buckets: tuple[np.ndarray, ...] = ()
     shards: tuple[np.ndarray, ...] = ()  # first shard of each bucket
     parts: tuple[np.ndarray, ...] = ()  # shards that share the bucket's vectors
+    sizes: tuple[np.ndarray, ...] = ()  # vectors in each bucket
+    least: int = 1  # vectors that every query must meet, if there are as many
 
     def projections(self, table: int, vectors: np.ndarray, query: bool) -> np.ndarray:
         length = np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -79,13 +82,18 @@ class ProbeIndex:
         return found
 
     def depth(self, table: int, queries: np.ndarray) -> np.ndarray:
-        """For each query and bucket the share of the chances that buckets before it, in order of chance, have."""
+        """For each query and bucket the share of the chances that buckets before it, in order of chance, have.
+
+        It is 0 as long as the buckets before hold fewer than ``least`` vectors: those are always visited.
+        """
         chances = self.chances(table, queries)
         order = np.argsort(-chances, axis=1, kind="stable")
         sorted_chances = np.take_along_axis(chances, order, axis=1)
         before = np.cumsum(sorted_chances, axis=1) - sorted_chances
+        sizes = self.sizes[table][order]
+        share = before / np.maximum(chances.sum(1, keepdims=True), 1e-300)
         depth = np.empty_like(chances)
-        np.put_along_axis(depth, order, before / np.maximum(chances.sum(1, keepdims=True), 1e-300), axis=1)
+        np.put_along_axis(depth, order, np.where(np.cumsum(sizes, axis=1) - sizes < self.least, 0, share), axis=1)
         return depth
 
 
@@ -153,7 +161,7 @@ def _fit(index: DataFrame, queries: DataFrame, count: int) -> ProbeIndex | None:
     chance = np.random.default_rng(SEED)
     width = asked.shape[1] + 1
     fitted = ProbeIndex(
-        chance.normal(size=(TABLES, width, PROJECTIONS)), chance.uniform(0, STRIP, size=(TABLES, PROJECTIONS)), longest
+        chance.normal(size=(TABLES, width, PROJECTIONS)), chance.uniform(0, STRIP, size=(TABLES, PROJECTIONS)), longest, least=count + 1
     )
 
     def nearest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,6 +208,7 @@ def _fit(index: DataFrame, queries: DataFrame, count: int) -> ProbeIndex | None:
         fitted.buckets += (part["bucket"].to_numpy(np.int64),)
         fitted.shards += (first,)
         fitted.parts += (parts,)
+        fitted.sizes += (sizes,)
 
     if len(found):
         near, query = _matrix(found["vector"]), found["query"].to_numpy()
@@ -217,7 +226,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 20) -> Da
     """``query_id, rank, vec_id, score``: the ``count`` nearest rows found for every query row but itself.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition on ``vec_id``.
-    Nearest is the largest inner product in double precision; ties go to the smaller id.  See
+    Nearest is the largest inner product in double precision; ties go to the smaller id.  A query
+    visits buckets at least until it has met ``count`` others, or all there are.  See
     ``usable`` for rows that take no part.  Without usable rows the result is empty.
     """
     spark = vectors.sparkSession
@@ -230,11 +240,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 20) -> Da
     fitted = _fit(index, queries, count)
     if fitted is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    shared = spark.sparkContext.broadcast(fitted)
+    shared = pickled_broadcast(spark, fitted)
     blocks = -(-queries.count() // SHARD_VECTORS)
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = shared.value
+        fitted = pickle.loads(shared.value)
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -249,7 +259,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 20) -> Da
                     )
 
     def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = shared.value
+        fitted = pickle.loads(shared.value)
         for batch in batches:
             asked, keys = _matrix(batch.column(1).to_pylist()) if batch.num_rows else None, batch.column(0).to_numpy()
             for start in range(0, batch.num_rows, 256):
@@ -267,7 +277,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 20) -> Da
                     )
 
     def search(there: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        fitted = shared.value
+        fitted = pickle.loads(shared.value)
         found = []
         if len(there) and len(asking):
             there = there.sort_values("at", kind="stable")

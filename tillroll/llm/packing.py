@@ -21,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll import runtime
 from tillroll.llm.text import read_documents
@@ -104,6 +105,20 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, limit: int = SEQUENCE
     )
 
 
+def with_token_counts(rows: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``rows`` with ``tokens``, the ids of a document and its end, in place of ``text``; a NULL text counts as empty."""
+    others = [c for c in rows.columns if c != "text"]
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = load_encoder(tokenizer_path)
+        for batch in batches:
+            tokens = [len(token_ids(encoder, text.as_py() or "")) // 4 + 1 for text in batch.column(len(others))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(tokens, pa.int64())], names=[*others, "tokens"])
+
+    rows = rows.select(*others, "text")
+    return rows.mapInArrow(count, StructType([*rows.schema.fields[:-1], StructField("tokens", LongType())]))
+
+
 def plan_sequences(counts: dict[int, int], limit: int = SEQUENCE_TOKENS) -> list[tuple[int, int, int, int, int]]:
     """Best-fit decreasing over lengths: runs ``(length, first rank, pieces, first sequence, offset)``.
 

@@ -10,6 +10,7 @@ Words share a fixed number of slots by hash, so vectors take the same memory for
 
 from __future__ import annotations
 
+import pickle
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import runtime
-from tillroll.llm.text import hashed_sample, read_documents, utf8
+from tillroll.llm.text import hashed_sample, pickled_broadcast, read_documents, utf8
 
 SLOTS = 8192
 GAP = SLOTS  # stands between texts: it adds nothing to its neighbours, and its own sums are dropped
@@ -233,10 +234,10 @@ def with_quality(docs: DataFrame, model: QualityModel, score: str = "score") ->
     NULL and empty texts are scored like any other, from zeros.  A model without a network, for
     lack of labels of both kinds, gives every text 1.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # a few megabytes, whatever the corpus
+    shared = pickled_broadcast(docs.sparkSession, model)  # a few megabytes, whatever the corpus
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, slots = shared.value, Slots()
+        model, slots = pickle.loads(shared.value), Slots()
         for batch in batches:
             texts = batch.column(batch.num_columns - 1)
             if model.network is None or not len(texts):

@@ -14,6 +14,7 @@ around 32, within the search radius of any boundary.  On a range the search radi
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tillroll import runtime
 from tillroll.llm.components import components
-from tillroll.llm.text import hashed_sample, read_documents, utf8
+from tillroll.llm.text import hashed_sample, pickled_broadcast, read_documents, utf8
 
 VIEWS = 3
 # Average number of residents per shard, and the fingerprints (8 bytes each) on which trees are grown.
@@ -182,21 +183,21 @@ def close_fingerprints(prints: DataFrame, bits: int = MAX_BITS, cell_size: int =
         VantageTree(sample.view(np.uint64), (1 << high) - (1 << low), depth, seed)
         for seed, (low, high) in enumerate(zip(bounds, bounds[1:]))
     ]
-    forest = prints.sparkSession.sparkContext.broadcast(trees)  # at most TREE_SAMPLE nodes each
+    forest = pickled_broadcast(prints.sparkSession, trees)  # at most TREE_SAMPLE nodes each
     reach = bits // VIEWS
 
-    def places(batch: pa.RecordBatch) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+    def places(batch: pa.RecordBatch, trees: list[VantageTree]) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
         """``(as residents, fingerprints, shards)``; the trees' shards are numbered one after the other."""
         points = batch.column(0).to_numpy().view(np.uint64)
-        for view, tree in enumerate(forest.value):
+        for view, tree in enumerate(trees):
             for resident in (True, False):
                 rows, shards = tree.shards(points, 0 if resident else reach)
                 yield resident, points[rows], shards + (view << depth)
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, VIEWS << depth), np.int64)
+        counts, trees = np.zeros((2, VIEWS << depth), np.int64), pickle.loads(forest.value)
         for batch in batches:
-            for resident, _, shards in places(batch):
+            for resident, _, shards in places(batch, trees):
                 counts[0 if resident else 1] += np.bincount(shards, minlength=VIEWS << depth)
         at = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts.ravel()[at])], names=["at", "n"])
@@ -205,12 +206,13 @@ def close_fingerprints(prints: DataFrame, bits: int = MAX_BITS, cell_size: int =
     found = only.mapInArrow(tally, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()  # two per shard
     sizes = np.zeros(2 * VIEWS << depth, np.int64)
     sizes[found["at"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    grid = prints.sparkSession.sparkContext.broadcast(ShardCells(*sizes.reshape(2, -1), cell_size))
+    grid = pickled_broadcast(prints.sparkSession, ShardCells(*sizes.reshape(2, -1), cell_size))
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees, cut = pickle.loads(forest.value), pickle.loads(grid.value)
         for batch in batches:
-            for resident, points, shards in places(batch):
-                deal = grid.value.of_residents if resident else grid.value.of_visitors
+            for resident, points, shards in places(batch, trees):
+                deal = cut.of_residents if resident else cut.of_visitors
                 for cells, some in deal(points, shards):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(cells), pa.array(some.view(np.int64)), pa.array(np.full(len(some), resident))],

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,15 @@ def read_documents(spark: SparkSession, tables_dir: str, name: str = "documents"
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def set_aside(docs: DataFrame, used: tuple[str, ...]) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all columns but ``used`` under names of no other meaning, and the columns to select to get it back.
+
+    Operators that return whole documents may then add columns of their own without a clash.
+    """
+    names = {c: c if c in used else f"_kept_{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), [F.col(new).alias(old) for old, new in names.items()]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, also inside higher-order functions."""
     return F.transform(F.array(value), body)[0]
@@ -42,6 +52,14 @@ def utf8(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def pickled_broadcast(spark: SparkSession, value: object) -> Broadcast[bytes]:
+    """Send an object to all tasks together with its class; tasks read it with ``pickle.loads``.
+
+    A plain broadcast names the class only, so that workers would need the package installed.
+    """
+    return spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+
 def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """About ``size`` of the rows, or all if there are no more, chosen by a hash of ``key``.
 
