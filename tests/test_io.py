@@ -15,7 +15,8 @@ OPEN = dict(quantity_fence=Fence("Quantity", 0.0, 1e9, 0.0), price_fence=Fence("
 
 def test_csv_round_trip_is_exact(spark):
     # Made-up descriptions for the test: separators, quotes, tabs, line breaks, accents, long text.
-    texts = ['A, "quoted" one', "tab\tinside", "two\nlines", "CRÈME brûlée", "x" * 3000, "", "  padded  "]
+    texts = ['A, "quoted" one', "tab\tinside", "two\nlines", "CRÈME brûlée", "x" * 3000, "", "  padded  ",
+             "\\N", "\\\\N", "\\"]
     raw = raw_lines(spark, [{"Description": t, "StockCode": f"S{i}", "UnitPrice": 0.1 + i / 3} for i, t in enumerate(texts)]
                     + [{"Country": None, "StockCode": "N", "InvoiceNo": None}])
     clean = CleaningRun(raw, AS_OF, **OPEN).clean()
@@ -76,3 +77,25 @@ def test_read_workbooks_in_arrival_order(spark):
         (1, "b1/first.xlsx", 3, "2", "Cup", None, "1/2/2011 9:05", None, 20002.0),
         (2, "b1/later.xlsx", 2, "1", "Mug", 2, "2011-05-01 10:00:00", 1.5, 20001.0),
     ]
+
+
+def test_workbook_without_positions(spark):
+    """Rows and cells may leave out their positions; dates may be typed as such."""
+    header = "".join(f'<c t="inlineStr"><is><t>{name}</t></is></c>' for name in
+                     ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"))
+    first = '<c><v>1</v></c><c r="D2"><v>2</v></c><c t="d"><v>2011-05-01T10:00:00</v></c><c><v>1.5</v></c>'
+    sheet = f"<row>{header}</row><row>{first}</row><row r=\"5\"><c r=\"D5\"><v>2.5</v></c></row><row><c><v>7</v></c></row>"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(_xlsx([]))) as given, zipfile.ZipFile(buf, "w") as changed:
+        for name in given.namelist():
+            text = given.read(name).decode()
+            if name.endswith("sheet1.xml"):
+                text = text[: text.index("<sheetData>") + len("<sheetData>")] + sheet + "</sheetData></worksheet>"
+            changed.writestr(name, text)
+    root = runtime.new_work_dir(spark, "wb")
+    os.makedirs(root.removeprefix("file:"))
+    with open(os.path.join(root.removeprefix("file:"), "a.xlsx"), "wb") as fh:
+        fh.write(buf.getvalue())
+    rows = read_workbooks(spark, root).orderBy("row_id").collect()
+    assert [(r.sheet_row, r.InvoiceNo, r.StockCode, r.Quantity, r.InvoiceDate, r.UnitPrice) for r in rows] == [
+        (2, "1", None, 2, "2011-05-01 10:00:00", 1.5), (5, None, None, None, None, None), (6, "7", None, None, None, None)]

@@ -35,6 +35,8 @@ ELBOW_KS = tuple(range(1, 10))
 # Seeded k-means starts per k, and the centre shift below which no assignment has changed.
 KMEANS_STARTS = 10
 SAME_CENTRE = 1e-12
+# Keeps the draws of different starts apart, whatever number of centres is drawn.
+DRAWS_PER_START = 1_000_003
 
 
 def customer_features(fact: DataFrame, times: DataFrame) -> DataFrame:
@@ -140,7 +142,7 @@ def seed_centres(z: DataFrame, z_cols: list[str], count: int, starts: int, seed:
                 x, ids = pdf[z_cols].to_numpy(dtype=float), pdf["customer_id"].to_numpy()
                 for start, centres in enumerate(chosen if len(x) else []):
                     weight = ((x[:, None] - centres[None]) ** 2).sum(-1).min(1) if step else np.ones(len(x))
-                    wait = -np.log(_uniform(ids, (seed * starts + start) * count + step))
+                    wait = -np.log(_uniform(ids, (seed * starts + start) * DRAWS_PER_START + step))
                     # Points on a centre can't win while any other point is left.
                     wait = np.divide(wait, weight, out=np.full(len(x), np.inf), where=weight > 0)
                     first = np.lexsort((ids, wait))[0]
@@ -160,24 +162,23 @@ def seed_centres(z: DataFrame, z_cols: list[str], count: int, starts: int, seed:
 
 def _cell_sums(z_cols: list[str], runs: dict[int, np.ndarray]):
     """Per-partition numpy pass: for every run, sums, squared norms and counts per nearest centre."""
+    centres = np.concatenate(list(runs.values()))
+    ends = np.cumsum([len(c) for c in runs.values()])
+    cells = [(run, seg) for run, c in runs.items() for seg in range(len(c))]
 
     def per_partition(batches):
-        acc: dict[tuple[int, int], list[float]] = {}
+        sums = np.zeros((len(z_cols) + 2, len(centres)))
         for pdf in batches:
-            x = pdf[z_cols].to_numpy(dtype=float)
-            sq = (x ** 2).sum(1)
-            for run, centres in runs.items():
-                labels = ((x[:, None, :] - centres[None]) ** 2).sum(-1).argmin(1)
-                for s in np.unique(labels):
-                    m = labels == s
-                    cell = acc.setdefault((run, int(s)), [0.0] * (len(z_cols) + 2))
-                    for j in range(len(z_cols)):
-                        cell[j] += float(x[m, j].sum())
-                    cell[-2] += float(sq[m].sum())
-                    cell[-1] += float(m.sum())
-        rows = [(run, seg, *vals) for (run, seg), vals in acc.items()]
-        cols = ["run", "seg", *[f"_s{j}" for j in range(len(z_cols))], "_sq", "_n"]
-        yield pd.DataFrame(rows, columns=cols)
+            x = pdf[z_cols].to_numpy(dtype=float).T
+            distances = sum((centres[:, j, None] - x[j]) ** 2 for j in range(len(x)))
+            weights = [*x, (x ** 2).sum(0), np.ones(x.shape[1])]
+            for run_centres, end in zip(runs.values(), ends):
+                k = len(run_centres)
+                label = distances[end - k : end].argmin(0)
+                for row, weight in zip(sums, weights):
+                    row[end - k : end] += np.bincount(label, weight, k)
+        rows = [(*cell, *values) for cell, values in zip(cells, sums.T) if values[-1]]
+        yield pd.DataFrame(rows, columns=["run", "seg", *[f"_s{j}" for j in range(len(z_cols))], "_sq", "_n"])
 
     return per_partition
 
@@ -191,7 +192,8 @@ def multi_start_kmeans(
     over the partitions (numpy inside the task) for all runs together, and one aggregation of
     per-(run, segment) sums, squared norms and counts, from which both the new centres and the
     inertia (squared distances to the members' means) follow.  A run ends when no customer
-    changes segment, so its centres are its members' means.  Runs that leave a segment empty are
+    changes segment, so its centres are its members' means.  A run that comes to centres which
+    another run has had would only repeat it, so it is dropped.  Runs that leave a segment empty are
     not chosen while another run uses all k segments.
     """
     runtime.ship_with_tasks(__name__)
@@ -207,6 +209,7 @@ def multi_start_kmeans(
     cols = ", ".join(f"_s{j} double" for j in range(len(z_cols)))
     schema = f"run int, seg int, {cols}, _sq double, _n double"
     points = z.select(*z_cols)
+    visited: dict[tuple, int] = {}
     while active := {run: st["centres"] for run, st in state.items() if not st["done"]}:
         sums = (
             points.mapInPandas(_cell_sums(z_cols, active), schema)
@@ -229,9 +232,12 @@ def multi_start_kmeans(
             st["done"] = float(np.abs(means - centres).max()) <= SAME_CENTRE
             st["centres"] = means
             st["inertia"] = max(inertia, 0.0)
+            place = tuple(sorted(map(tuple, means.round(12))))
+            if visited.setdefault(place, run) != run:
+                del state[run]
     best: dict[int, tuple[list[tuple[float, ...]], float]] = {}
     for k in ks:
-        candidates = [state[run] for run, (rk, _) in runs.items() if rk == k]
+        candidates = [state[run] for run, (rk, _) in runs.items() if rk == k and run in state]
         full = [st for st in candidates if all(n > 0 for n in st["sizes"])] or candidates
         # Runs that end alike differ in the last digits only; the first of them is taken.
         chosen = min(full, key=lambda st: float(f"{st['inertia']:.9g}"))
@@ -285,32 +291,37 @@ def distinct_points(z: DataFrame, z_cols: list[str]) -> int:
     return z.select(*z_cols).distinct().count()
 
 
-def fit_segments(features: DataFrame, k: int = 3, seed: int = SEED) -> SegmentModel:
-    """Standardise spend and line count, fit k-means, number segments by ascending mean spend."""
+def fit_partitions(features: DataFrame, ks, seed: int = SEED) -> tuple[Scaler, dict[int, tuple[list[tuple[float, ...]], float]]]:
+    """Standardise spend and line count and fit k-means for every k: the scaling, and k → (centres, inertia).
+
+    Each k above the number of distinct customers is left out; that number takes its place if no k is left.
+    """
     scaler = Scaler.fit(features)
     z_cols = _z_cols(scaler)
     z = scaler.transform(features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        k_eff = max(1, min(k, distinct_points(z, z_cols)))
-        centres, _ = multi_start_kmeans(z, z_cols, [k_eff], seed)[k_eff]
-        centres = sorted(centres, key=lambda c: c[0])
-        return SegmentModel(scaler, tuple(centres))
+        n_points = distinct_points(z, z_cols)
+        usable = sorted({k for k in ks if k <= n_points}) or [max(1, n_points)]
+        return scaler, multi_start_kmeans(z, z_cols, usable, seed)
     finally:
         z.unpersist()
 
 
+def segment_model(scaler: Scaler, centres: list[tuple[float, ...]]) -> SegmentModel:
+    """Segments numbered by ascending mean spend."""
+    return SegmentModel(scaler, tuple(sorted(centres, key=lambda c: c[0])))
+
+
+def fit_segments(features: DataFrame, k: int = 3, seed: int = SEED) -> SegmentModel:
+    """Standardise spend and line count, fit k-means, number segments by ascending mean spend."""
+    scaler, fitted = fit_partitions(features, [k], seed)
+    return segment_model(scaler, next(iter(fitted.values()))[0])
+
+
 def elbow(features: DataFrame, ks=ELBOW_KS, seed: int = SEED) -> list[tuple[int, float]]:
     """Within-cluster sum of squares for each k (k above the number of distinct points skipped)."""
-    scaler = Scaler.fit(features)
-    z_cols = _z_cols(scaler)
-    z = scaler.transform(features).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n_points = distinct_points(z, z_cols)
-        usable = [k for k in ks if k <= n_points]
-        fitted = multi_start_kmeans(z, z_cols, usable, seed)
-        return [(k, fitted[k][1]) for k in usable]
-    finally:
-        z.unpersist()
+    _, fitted = fit_partitions(features, ks, seed)
+    return [(k, fitted[k][1]) for k in ks if k in fitted]
 
 
 def segment_summary(features: DataFrame, segments: DataFrame) -> DataFrame:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_right
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll import schemas
+from tillroll import runtime, schemas
 from tillroll.functions import dates, money
 
 FORECAST_MONTHS = 12
@@ -85,14 +89,48 @@ def also_bought(fact: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def _latest_fitting_sales(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Returns with the sale each one reverses, from sales and returns in order of time per customer and code.
+
+    A sale is forgotten once a later one has at least as many units, so what is remembered has
+    falling units and the latest sale that fits is found by bisection.
+    """
+    minus_sold: list[int] = []
+    sales: list[tuple[int, float]] = []
+    for batch in batches:
+        found = []
+        for place, quantity, row_id, price in zip(*[batch[c].to_pylist() for c in ("_place", "Quantity", "row_id", "UnitPrice")]):
+            if place == 1:
+                minus_sold, sales = [], []
+            if quantity < 0:
+                fitting = bisect_right(minus_sold, quantity)
+                found.append(sales[fitting - 1] if fitting else (None, None))
+                continue
+            while minus_sold and minus_sold[-1] >= -quantity:
+                minus_sold.pop()
+                sales.pop()
+            minus_sold.append(-quantity)
+            sales.append((row_id, price))
+        returns = batch.filter(pc.less(batch["Quantity"], 0))
+        yield pa.RecordBatch.from_arrays(
+            [
+                *[returns[c] for c in ("row_id", "customer_id", "stockcode", "Quantity")],
+                pa.array([row_id for row_id, _ in found], pa.int64()),
+                pa.array([price for _, price in found], pa.float64()),
+            ],
+            ["row_id", "customer_id", "stockcode", "Quantity", "sale_row_id", "price"],
+        )
+
+
 def match_returns(lines: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per returned line, the latest earlier sale it can reverse, and the refund at that sale's price.
 
     A sale fits if customer and code are the same, it is dated at or before the return and has at
     least as many units; of equally late sales the smallest ``row_id`` counts.  Lines keyed or sent
-    twice are one line.  Candidates meet within one customer and code only, and each task folds
-    them to one sale per return before anything is shuffled again.
+    twice are one line.  Each customer and code is read once in order of time, so the work grows
+    with the lines and not with the pairs of returns and sales.
     """
+    runtime.ship_with_tasks(__name__)
     cells = [f.name for f in schemas.INVOICE_LINES.fields if f.name not in ("row_id", "file_name", "sheet_row")]
     dated = (
         lines.where(F.col("CustomerID").isNotNull() & F.col("StockCode").isNotNull() & (F.col("Quantity") != 0))
@@ -100,34 +138,20 @@ def match_returns(lines: DataFrame, as_of: dt.datetime) -> DataFrame:
         .where(dates.in_window(F.col("_at"), as_of))
     )
     once = dated.groupBy(*cells, "_at").agg(F.min("row_id").alias("row_id"))
-    once = once.withColumn("customer_id", F.col("CustomerID").try_cast("long"))
-    returns = once.where(F.col("Quantity") < 0).select(
-        "row_id", "customer_id", F.col("StockCode").alias("stockcode"), (-F.col("Quantity")).alias("units"), "_at"
-    )
-    sales = once.where((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0)).select(
-        F.col("customer_id").alias("_customer"),
-        F.col("StockCode").alias("_code"),
-        F.col("Quantity").alias("_sold"),
-        F.struct(F.col("_at").alias("at"), (-F.col("row_id")).alias("minus_row_id"), "UnitPrice").alias("_sale"),
-    )
-    fits = (
-        (F.col("customer_id") == F.col("_customer"))
-        & (F.col("stockcode") == F.col("_code"))
-        & (F.col("_sale.at") <= F.col("_at"))
-        & (F.col("_sold") >= F.col("units"))
+    is_return = F.col("Quantity") < 0
+    known = once.withColumn("customer_id", F.col("CustomerID").try_cast("long")).withColumnRenamed("StockCode", "stockcode")
+    moves = known.where(is_return | ((F.col("UnitPrice") > 0) & F.col("customer_id").isNotNull()))
+    in_time = Window.partitionBy("customer_id", "stockcode").orderBy("_at", is_return, F.desc("row_id"))
+    ordered = moves.select(
+        "row_id", "customer_id", "stockcode", "Quantity", "UnitPrice", F.row_number().over(in_time).alias("_place")
     )
-    latest = (
-        returns.join(sales, fits, "left")
-        .groupBy("row_id", "customer_id", "stockcode", "units")
-        .agg(F.max("_sale").alias("_sale"))
+    matched = ordered.mapInArrow(
+        _latest_fitting_sales,
+        "row_id long, customer_id long, stockcode string, Quantity long, sale_row_id long, price double",
     )
-    return latest.select(
-        "row_id",
-        "customer_id",
-        "stockcode",
-        "units",
-        (-F.col("_sale.minus_row_id")).alias("sale_row_id"),
-        (F.col("units") * F.col("_sale.UnitPrice")).alias("refund"),
+    units = -F.col("Quantity")
+    return matched.select(
+        "row_id", "customer_id", "stockcode", units.alias("units"), "sale_row_id", (units * F.col("price")).alias("refund")
     )
 
 

@@ -225,8 +225,9 @@ def mining_run(spark: SparkSession, tables_dir: str, k: int = 3, seed: int = min
     f_path = f"{work}/customer_features"
     features(spark, tables_dir).write.mode("overwrite").parquet(f_path)
     f = spark.read.parquet(f_path)
-    elbow_rows = mining.elbow(f, seed=seed)
-    model = mining.fit_segments(f, k, seed)
+    scaler, fitted = mining.fit_partitions(f, [*mining.ELBOW_KS, k], seed)
+    elbow_rows = [(tried, fitted[tried][1]) for tried in mining.ELBOW_KS if tried in fitted]
+    model = mining.segment_model(scaler, fitted[k if k in fitted else max(fitted)][0])
     model.save(spark, f"{work}/segment_model")
     segments = model.assign(f)
     segments.write.mode("overwrite").parquet(f"{work}/customer_segments")

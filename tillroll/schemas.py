@@ -18,6 +18,8 @@ INVOICE_LINES = T.StructType(
     ]
 )
 
+CORRECTION_LINES = T.StructType([*INVOICE_LINES.fields, T.StructField("received_at", T.TimestampNTZType())])
+
 CLEAN_LINES = T.StructType(
     [
         T.StructField("row_id", T.LongType()),

@@ -42,6 +42,12 @@ def read_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_invoice_lines(raw)
 
 
+def read_correction_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of corrected invoices, as raw workbook lines with the time their workbook arrived; NaN read as NULL."""
+    lines = spark.read.schema(schemas.CORRECTION_LINES).parquet(table_path(tables_dir, "correction_lines"))
+    return lines.withColumns({c: nan_to_null(c) for c in ("UnitPrice", "CustomerID")})
+
+
 def read_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """All five star-schema tables of a warehouse folder."""
     return {name: read_table(spark, tables_dir, name) for name in schemas.WAREHOUSE_TABLES}
