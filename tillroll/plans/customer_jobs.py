@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import runtime
-from tillroll.operators import lifetimes, purchasing
+from tillroll.operators import lifetimes, purchasing, recommendations
 from tillroll.sources.tables import read_table
 
 
@@ -17,6 +17,41 @@ def customer_retention_curves(spark: SparkSession, tables_dir: str, gap: int = l
     return lifetimes.retention_curves(sales, gap)
 
 
+def customer_recommendations(
+    spark: SparkSession, tables_dir: str, n: int = 10, seed: int = recommendations.SEED, target: str | None = None
+) -> DataFrame:
+    """For each customer, the ``n`` product codes they haven't bought yet and are most likely to buy next.
+
+    ``target``, a fresh folder of the session's shared folder unless given, also receives ``holdout_report``:
+    with the last invoice of every customer hidden, how many of its codes new to the customer are
+    recommended, beside the number that each customer's best-selling unbought codes reach.
+    """
+    target = target or runtime.new_work_dir(spark, "recommendations")
+    products = read_table(spark, tables_dir, "product_dimension").select("product_id", "stockcode")
+    products = products.where(F.col("stockcode").isNotNull())
+    sold = read_table(spark, tables_dir, "sales_fact").select("customer_id", "invoice_no", "time_id", "product_id")
+    purchases = sold.where(F.col("customer_id").isNotNull()).join(products, "product_id").drop("product_id").distinct()
+    purchases.write.parquet(f"{target}/purchases")
+    purchases = spark.read.parquet(f"{target}/purchases")
+
+    for name, rows in zip(("earlier", "hidden"), recommendations.without_last_invoice(purchases)):
+        rows.write.parquet(f"{target}/{name}")
+    earlier, hidden = spark.read.parquet(f"{target}/earlier"), spark.read.parquet(f"{target}/hidden")
+    codes = recommendations.numbered_codes(earlier, products)
+    found = [
+        recommendations.hidden_codes_found(advice, hidden)
+        for advice in (recommendations.recommend(earlier, codes, n, seed), recommendations.best_sellers(earlier, codes, n))
+    ]
+    report = spark.createDataFrame([(hidden.count(), *found)], "hidden_codes long, recommended long, best_sellers long")
+    report.write.parquet(f"{target}/holdout_report")
+
+    bought = earlier.unionByName(hidden)
+    codes = recommendations.numbered_codes(bought, products)
+    recommendations.recommend(bought, codes, n, seed).write.parquet(f"{target}/recommendations")
+    return spark.read.parquet(f"{target}/recommendations")
+
+
+
 def expected_customer_value(spark: SparkSession, tables_dir: str, horizon: int = 90) -> DataFrame:
     """How often each customer will buy in the next ``horizon`` days and what that is worth.
 
