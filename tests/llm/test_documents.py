@@ -156,7 +156,9 @@ def test_packing_keeps_every_token_and_fills_sequences(spark):
     reference = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     marked = "one text  <|endoftext|>  another\n<|endoftext|><|endoftext|>"  # made up for the test
     docs = odd_rows(spark).union(table(spark, [marked, *[prose(i, 50 + i) for i in range(60)]]))
-    rows = packing.pack_documents(docs, tokenizer()).collect()
+    rows = packing.pack_documents(docs, tokenizer(), with_ids=True).collect()
+    assert all(zlib.crc32(np.array(r["token_ids"], "<u4").tobytes()) == r["ids_crc32"] for r in rows)
+    assert same(packing.pack_documents(docs, tokenizer()).collect(), [r[:7] for r in rows])
     expected = []
     for r in docs.collect():
         ids = np.array([*reference.encode(r["text"] or "", add_special_tokens=False).ids, 2], "<u4")
@@ -312,6 +314,18 @@ def test_related_licenses_are_told_apart(spark):
         "Licensed under the Mozilla Public License, version 2.0.": ["MPL-2.0"],
         "Licensed under the Apache License v2.0.": ["Apache-2.0"],
         "Released under the BSD License.": [],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "# SPDX-License-Identifier: CC-BY-NC-4.0": ["CC-BY-NC-4.0"],
+        "# SPDX-License-Identifier: BSL-1.0": ["BSL-1.0"],
+        "# SPDX-License-Identifier: Unknown": [],
+        "MIT License\n\nCopyright (c) 2020 somebody": ["MIT"],
+        "Licensed under the GPLv3.": ["GPL-3.0"],
+        "Licensed under the GPLv2.": ["GPL-2.0"],
+        "Licensed under the terms below.": [],
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc.": ["GPL-3.0"],
+        "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nCopyright (C) 1989, 1991 Free Software Foundation, Inc.": ["GPL-2.0"],
+        "docs under the Creative Commons Attribution 4.0 International License": ["CC-BY-4.0"],
         bsd: ["BSD-2-Clause"],
         bsd.replace("THIS SOFTWARE IS", third + "THIS SOFTWARE IS"): ["BSD-3-Clause"],
     }

@@ -57,7 +57,8 @@ NOTICES = {
 
 # Words that tell related licences apart: a notice has the same ones as its template.
 TELLING = frozenset(
-    "mit apache gnu gpl lgpl agpl lesser library affero bsd isc mozilla mpl eclipse epl boost zlib unlicense cc cc0 zero by nc sa nd "
+    "mit apache gnu gpl lgpl agpl gplv2 gplv3 lgplv2 lgplv3 agplv3 lesser library affero bsd isc mozilla mpl eclipse epl boost bsl "
+    "zlib unlicense cc cc0 zero by nc sa nd "
     "attribution noncommercial sharealike noderivatives noderivs endorse".split()
 )
 # These are also common words, so that a notice may hold them without its template.
@@ -75,7 +76,15 @@ def _add(name: str, *texts: str) -> None:
     known.extend(t for t in texts if t not in known)
 
 
-for _short, _version in [("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0")]:
+# Version and date at the head of each licence text.
+_HEADS = {
+    ("GPL", "2.0"): "June 1991 Copyright (C) 1989, 1991",
+    ("GPL", "3.0"): "29 June 2007 Copyright (C) 2007",
+    ("LGPL", "2.1"): "February 1999 Copyright (C) 1991, 1999",
+    ("LGPL", "3.0"): "29 June 2007 Copyright (C) 2007",
+    ("AGPL", "3.0"): "19 November 2007 Copyright (C) 2007",
+}
+for (_short, _version), _date in _HEADS.items():
     _long, _number = f"GNU {_GNU[_short]}General Public License", _version.removesuffix(".0")
     _add(
         f"{_short}-{_version}",
@@ -83,6 +92,9 @@ for _short, _version in [("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL
         f"This program is free software: you can redistribute it and/or modify it under the terms of the {_long} as published by "
         f"the Free Software Foundation, either version {_number} of the License, or (at your option) any later version.",
         f"Licensed under the {_long} v{_number}.",
+        f"{_long} Version {_number}, {_date} Free Software Foundation, Inc.",
+        f"Licensed under the {_short} v{_number}.",
+        f"Licensed under the {_short}v{_number}.",
     )
 for _version in ("4.0", "3.0", "2.5", "2.0"):
     for _short, _long in _CREATIVE.items():
@@ -91,6 +103,7 @@ for _version in ("4.0", "3.0", "2.5", "2.0"):
             f"CC-{_short}-{_version}",
             f"Licensed under CC {_short} {_version}.",
             f"This work is licensed under a Creative Commons {_long} {_version} {_kind} License.",
+            f"Creative Commons {_long} {_version} {_kind} License.",
         )
 _add("CC0-1.0", "Licensed under CC0 1.0.", "This work is dedicated to the public domain under the Creative Commons CC0 1.0 Universal.")
 _add(
@@ -114,3 +127,7 @@ _add(
     "damages arising from the use of this software. Permission is granted to anyone to use this software for any purpose, including "
     "commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
 )
+_add("MIT", "MIT License Copyright (c)", "Licensed under the MIT License.")
+# The tag that source files carry; identifiers are the keys.
+for _name in NOTICES:
+    _add(_name, f"SPDX-License-Identifier: {_name}")

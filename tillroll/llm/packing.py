@@ -79,30 +79,36 @@ def pieces_of(ids: bytes, limit: int) -> Iterator[tuple[int, int, int, int]]:
         at = end
 
 
-def tokenised_pieces(docs: DataFrame, tokenizer_path: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32`` of every document; a NULL text counts as empty."""
+def tokenised_pieces(
+    docs: DataFrame, tokenizer_path: str, limit: int = SEQUENCE_TOKENS, with_ids: bool = False
+) -> DataFrame:
+    """``doc_id, piece, start, length, ids_crc32`` of every document; a NULL text counts as empty.
+
+    ``with_ids`` adds ``token_ids``, the piece's ids themselves.
+    """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(tokenizer_path)
         end = END_ID.to_bytes(4, "little")
         for batch in batches:
-            rows, found = [], []
+            rows, found, ids_of = [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = token_ids(encoder, text.as_py() or "")
-                for piece in pieces_of(ids + end, limit):
+                ids = token_ids(encoder, text.as_py() or "") + end
+                for piece in pieces_of(ids, limit):
                     rows.append(row)
                     found.append(piece)
+                    if with_ids:
+                        ids_of.append(np.frombuffer(ids, "<i4", piece[2], 4 * piece[1]))
             columns = list(zip(*found)) or [(), (), (), ()]
             kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), *[pa.array(c, k) for c, k in zip(columns, kinds)]],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"],
-            )
+            arrays = [batch.column(0).take(pa.array(rows, pa.int64())), *[pa.array(c, k) for c, k in zip(columns, kinds)]]
+            if with_ids:
+                arrays.append(pa.array(ids_of, pa.list_(pa.int32())))
+            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "piece", "start", "length", "ids_crc32", "token_ids"][: len(arrays)])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
-    )
+    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", token_ids array<int>" * with_ids
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def with_token_counts(rows: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -162,17 +168,20 @@ def ranked_in_length(pieces: DataFrame) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, limit: int = SEQUENCE_TOKENS, with_ids: bool = False
+) -> DataFrame:
     """Every piece of every document with its place: ``sequence_id`` and ``offset``.
 
-    Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.  Each document's ids
+    Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``, and with ``with_ids`` also
+    ``token_ids``, so that a sequence is its pieces' ids in order of ``offset``.  Each document's ids
     end with an end-of-document id, so NULL and empty texts give one piece of length 1.  Repeated
     rows and NULL ids are packed like any other; an empty table gives an empty result; further
     columns of ``docs`` are ignored.
     """
     spark = docs.sparkSession
     runtime.ensure_checkpoint_dir(spark)
-    pieces = tokenised_pieces(docs, tokenizer_path, limit).checkpoint()
+    pieces = tokenised_pieces(docs, tokenizer_path, limit, with_ids).checkpoint()
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     runs = spark.createDataFrame(
         plan_sequences(counts, limit), "length long, _first long, _taken long, _sequence long, offset long"
@@ -188,6 +197,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, limit: int = SEQUENCE_T
         "ids_crc32",
         (F.col("_sequence") + F.col("_rank") - F.col("_first")).alias("sequence_id"),
         "offset",
+        *["token_ids"] * with_ids,
     )
 
 
