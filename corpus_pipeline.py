@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return pack_documents(docs, tokenizer_file())
+    return pack_documents(docs, tokenizer_file(), with_ids=True)
 
 
 STAGES = [
