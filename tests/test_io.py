@@ -8,7 +8,7 @@ from tests.lines import raw_lines
 from tillroll import runtime
 from tillroll.operators.cleaning import CleaningRun, Fence
 from tillroll.sources.staging import read_sales_csv, write_sales_csv
-from tillroll.sources.workbooks import read_workbooks
+from tillroll.sources.workbooks import parse_workbook, read_workbooks
 
 OPEN = dict(quantity_fence=Fence("Quantity", 0.0, 1e9, 0.0), price_fence=Fence("UnitPrice", 0.0, 1e9, 0.0))
 
@@ -79,6 +79,13 @@ def test_read_workbooks_in_arrival_order(spark):
     ]
 
 
+def test_lines_know_their_place_when_decoded():
+    """So that only files have to be ranked, not lines."""
+    content = _xlsx([["1", "P1", "Mug", 2, "2011-05-01 10:00:00", 1.5, 20001, "France"]] * 3)
+    found = [tuple(r) for part in parse_workbook("a.xlsx", content) for r in part[["place", "sheet_row"]].to_numpy()]
+    assert found == [(0, 2), (1, 3), (2, 4)]
+
+
 def test_workbook_without_positions(spark):
     """Rows and cells may leave out their positions; dates may be typed as such."""
     header = "".join(f'<c t="inlineStr"><is><t>{name}</t></is></c>' for name in
