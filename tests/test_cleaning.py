@@ -73,6 +73,20 @@ def test_dedup_rules(spark):
     assert losses == {2: ("identical_rows", 0), 1: ("key_dedup", 0), 4: ("key_dedup", 3)}
 
 
+def test_repeats_are_traced_in_two_shuffles(spark):
+    repeated = [{"InvoiceNo": str(i % 3), "Description": ("Mug", "mug ")[i % 2]} for i in range(12)]
+    raw = raw_lines(spark, repeated + [{"StockCode": f"S{i % 4}", "Quantity": 1 + i % 2} for i in range(12)])
+    run = CleaningRun(raw, AS_OF, **_wide_fences(raw))
+    lines = run.candidates(carry=("file_name", "sheet_row")).checkpoint()
+    found = run.dedup_losses(lines)
+    # All lines move once, by sale key; those of repeated keys once more, after their descriptions are normalised.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    # Sale keys that are too frequent for one task take another way to the same rows.
+    crowded = run.dedup_losses(lines, crowded=5)
+    assert sorted(found.collect()) == sorted(crowded.collect())
+    assert found.where("reason = 'key_dedup'").count() == 2 and found.count() == 19
+
+
 def test_clean_columns_and_laws(spark):
     raw = raw_lines(
         spark,
