@@ -49,13 +49,16 @@ def also_bought(fact: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """Per stock code, the ``n`` other codes that share the most invoices with it.
 
     Repeated facts and several product rows of a code count once per invoice.  Each pair of codes
-    is formed in one order only, counted, and then read both ways.
+    is formed in one order only, counted, and then read both ways.  Invoices have many more pairs than
+    codes, so they are spread over a fixed number of tasks, not over as few as their own size asks for.
     """
+    tasks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     codes = products.select("product_id", "stockcode").where(F.col("stockcode").isNotNull())
     sold = fact.select("invoice_no", "product_id").join(codes, "product_id")
     baskets = sold.where(F.col("invoice_no").isNotNull()).select("invoice_no", "stockcode").distinct()
+    spread = baskets.repartition(tasks, "invoice_no")
     pairs = (
-        baskets.join(baskets.withColumnRenamed("stockcode", "other_code"), "invoice_no")
+        spread.join(spread.withColumnRenamed("stockcode", "other_code"), "invoice_no")
         .where(F.col("stockcode") < F.col("other_code"))
         .groupBy("stockcode", "other_code")
         .agg(F.count(F.lit(1)).alias("invoices"))
