@@ -40,6 +40,16 @@ def test_also_bought_ranks_by_shared_invoices(spark):
     assert len(got) == 6
 
 
+def test_large_groups_are_spread_before_they_are_counted(spark):
+    wh = warehouse_with(spark, {"product_dimension": PRODUCTS, "sales_fact": [(7, 1, 1, "i1", 1, 1, 1.0)]})
+    pairs = products.also_bought(wh.read("sales_fact"), wh.read("product_dimension"))
+    returns = products.match_returns(raw_lines(spark, [{"Quantity": -1}] * 3), AS_OF)
+    # Spark merges small partitions after a shuffle unless their number is given.
+    for found, spread in ((pairs, "REPARTITION_BY_NUM"), (returns, "REPARTITION_BY_COL")):
+        assert spread in found._jdf.queryExecution().executedPlan().toString()
+    assert returns.count() == 1
+
+
 def test_returns_take_the_latest_sale_that_fits(spark):
     day = "2011-05-{:02d} 10:00:00".format
     lines = raw_lines(spark, [

@@ -140,7 +140,9 @@ def match_returns(lines: DataFrame, as_of: dt.datetime) -> DataFrame:
         .withColumn("_at", dates.parse_invoice_ts(F.col("InvoiceDate")))
         .where(dates.in_window(F.col("_at"), as_of))
     )
-    once = dated.groupBy(*cells, "_at").agg(F.min("row_id").alias("row_id"))
+    # Equal lines are brought together before they are counted: a task that reads a large file would hold most of it.
+    spread = dated.repartition("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate")
+    once = spread.groupBy(*cells, "_at").agg(F.min("row_id").alias("row_id"))
     is_return = F.col("Quantity") < 0
     known = once.withColumn("customer_id", F.col("CustomerID").try_cast("long")).withColumnRenamed("StockCode", "stockcode")
     moves = known.where(is_return | ((F.col("UnitPrice") > 0) & F.col("customer_id").isNotNull()))
