@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import AS_OF
 from tillroll.functions import dates, money, text
+from tillroll.operators.keys import first_by_row
 
 
 def test_title_case_examples():
@@ -115,6 +116,20 @@ def test_split_first_keeps_first_by_order(spark):
     assert sorted((r.row_id, r.reason) for r in rejected.collect()) == [(3, "duplicate key"), (5, "duplicate key")]
 
 
+def test_first_by_row_sorts_only_distinct_values(spark):
+    rows = spark.createDataFrame([(3, "a", "x"), (1, "a", "y"), (2, "a", "x"), (4, "b", None)], "row_id long, k string, v string")
+    first = first_by_row(rows, ["k"], ["v"])
+    assert sorted(map(tuple, first.collect())) == [("a", 1, "y"), ("b", 4, None)]
+    below = first._jdf.queryExecution().sparkPlan().toString().split("HashAggregate", 1)
+    assert len(below) == 2 and "SortAggregate" not in below[1]
+
+
+def test_blank_text(spark):
+    texts = ["", " ", "\n", "\u3000\t\r\n", " a", "a\n", "\u200b", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(text.is_blank(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [True, True, True, True, False, False, False, None]
+
+
 def test_times_ignore_the_session_time_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # 2011-03-13 02:30 doesn't exist there

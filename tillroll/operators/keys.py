@@ -28,10 +28,12 @@ def assign_ids(new: DataFrame, stored: DataFrame, id_col: str, order_by: Sequenc
 def first_by_row(df: DataFrame, key: Sequence[str], values: Sequence[str], order: str = "row_id") -> DataFrame:
     """Per key, the values of its row with the smallest ``order``, plus that order value.
 
-    A min over a struct led by ``order`` aggregates map-side, so a hot key costs one row per task.
+    Equal values of a key are collapsed first, which needs no sorting of the rows.  Both steps
+    aggregate map-side, so a hot key costs one row per task and value.
     """
     first = F.min(F.struct(order, *values)).alias("_first")
-    return df.groupBy(*key).agg(first).select(*key, *[F.col(f"_first.{c}").alias(c) for c in (order, *values)])
+    distinct = df.groupBy(*key, *values).agg(F.min(order).alias(order))
+    return distinct.groupBy(*key).agg(first).select(*key, *[F.col(f"_first.{c}").alias(c) for c in (order, *values)])
 
 
 def split_first(df: DataFrame, key: Sequence[str], order: str = "row_id", reason: str = "duplicate key"):
