@@ -202,6 +202,14 @@ def test_class_model_base_figures_match_brute_force(spark):
     assert same([(r["doc_id"], r["n_tokens"], r["n_known"], round(r["base_score"], 6)) for r in rows], expected)
 
 
+def test_equally_frequent_words_still_move_on_their_own(spark):
+    docs = table(spark, [" ".join(f"w{i:03}" for i in range(600))] * 2)
+    counts = class_model.word_counts(docs).checkpoint()
+    model = class_model.train(docs, counts, most=100)
+    assert len(model.units) == class_model.OWN_UNITS
+    assert set(model.units) == {b"w%03d" % i for i in range(class_model.OWN_UNITS)}
+
+
 def test_class_model_gives_a_distribution_and_learns_order(spark):
     chance = np.random.default_rng(3)
     left, right = words(1, 40), words(2, 40)
