@@ -87,6 +87,20 @@ def test_repeats_are_traced_in_two_shuffles(spark):
     assert found.where("reason = 'key_dedup'").count() == 2 and found.count() == 19
 
 
+def test_lines_are_sorted_only_after_their_shuffle(spark):
+    rows = [{"CustomerID": float(i % 3), "StockCode": ("A", None)[i % 2], "Quantity": 1 + i,
+             "InvoiceDate": ("2011-05-01 10:00:00", "5/1/2011 10:00", "no date")[i % 5 % 3]} for i in range(60)]
+    raw = raw_lines(spark, rows)
+    clean = CleaningRun(raw, AS_OF, **_wide_fences(raw)).clean()
+    # A task that reads a large file would otherwise sort all of its lines.
+    before_shuffle = clean._jdf.queryExecution().executedPlan().toString().split("hashpartitioning(CustomerID")[1]
+    assert "min(struct(row_id" not in before_shuffle
+    # Very frequent keys are reduced first, also if their date is written in several ways.
+    crowded = CleaningRun(raw, AS_OF, **_wide_fences(raw), crowded=5)
+    assert crowded.crowded_groups and sorted(crowded.clean().collect()) == sorted(clean.collect())
+    assert clean.count() == 6
+
+
 def test_clean_columns_and_laws(spark):
     raw = raw_lines(
         spark,
