@@ -7,6 +7,7 @@ their new rows in a fresh folder beside the stored tables, which they only read.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from tillroll.sources.tables import read_invoice_lines, read_table
 DIMENSIONS = ("country_dimension", "customer_dimension", "product_dimension", "time_dimension")
 LOAD_ORDER = (*DIMENSIONS, "sales_fact")
 
+Describe = Callable[[DataFrame], DataFrame] | None
+
 FACT_INTEGRITY_AUDIT_SQL = """
 WITH g AS (
   SELECT customer_id, country_id, time_id, invoice_no, product_id, quantity, total_price, count(*) AS n
@@ -46,20 +49,29 @@ UNION ALL SELECT 'code_fan_out', count(*) FROM sales_fact f
 """
 
 
-def load_dimensions(clean: DataFrame, wh: Warehouse, grain: str = "stockcode") -> dict[str, int]:
+def load_dimensions(clean: DataFrame, wh: Warehouse, grain: str = "stockcode", describe: Describe = None) -> dict[str, int]:
     """Append the clean lines' new countries, customers, products and times; returns rows appended per table.
 
     ``grain="variant"`` stores one product row per distinct (code, description, price), the fan-out load.
+    ``describe`` completes the descriptions of new products if those of the lines are still as typed.
     """
     stored = {name: wh.read(name) for name in DIMENSIONS}
-    added = {"country_dimension": wh.append(loading.new_countries(clean, stored["country_dimension"]), "country_dimension")}
-    conflicts = loading.customer_country_conflicts(clean, stored["customer_dimension"])
-    wh.append(loading.unstored_conflicts(conflicts, wh.rejected_countries()), "customer_country_conflicts")
-    added["customer_dimension"] = wh.append(
-        loading.new_customers(clean, wh.read("country_dimension"), stored["customer_dimension"]), "customer_dimension"
-    )
-    new_products = loading.new_product_variants if grain == "variant" else loading.new_products
-    added["product_dimension"] = wh.append(new_products(clean, stored["product_dimension"]), "product_dimension")
+    # Countries and customers need only the first line of each pair.
+    pairs = clean.groupBy("CustomerID", "Country").agg(F.min("row_id").alias("row_id")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        added = {"country_dimension": wh.append(loading.new_countries(pairs, stored["country_dimension"]), "country_dimension")}
+        conflicts = loading.customer_country_conflicts(pairs, stored["customer_dimension"])
+        wh.append(loading.unstored_conflicts(conflicts, wh.rejected_countries()), "customer_country_conflicts")
+        added["customer_dimension"] = wh.append(
+            loading.new_customers(pairs, wh.read("country_dimension"), stored["customer_dimension"]), "customer_dimension"
+        )
+    finally:
+        pairs.unpersist()
+    if grain == "variant":
+        products = loading.new_product_variants(clean if describe is None else describe(clean), stored["product_dimension"])
+    else:
+        products = loading.new_products(clean, stored["product_dimension"], describe)
+    added["product_dimension"] = wh.append(products, "product_dimension")
     added["time_dimension"] = wh.append(loading.new_times(clean, stored["time_dimension"]), "time_dimension")
     return added
 
@@ -69,19 +81,19 @@ def facts_of(clean: DataFrame, wh: Warehouse) -> DataFrame:
     return loading.build_facts(clean, *[wh.read(name) for name in DIMENSIONS])
 
 
-def load_clean_lines(clean: DataFrame, wh: Warehouse, grain: str = "stockcode") -> dict[str, int]:
+def load_clean_lines(
+    clean: DataFrame, wh: Warehouse, grain: str = "stockcode", describe: Describe = None
+) -> dict[str, int]:
     """Load clean lines into ``wh``: country, customer, product and time dimensions, then facts.
 
     Stored rows are never changed.  Dimensions are read back after their writes so facts see
     the committed ids; only fact rows whose five keys are not stored are appended.  Returns rows
     appended per table.  Any error fails the load.
     """
-    added = load_dimensions(clean, wh, grain)
-    facts = facts_of(clean, wh).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        added["sales_fact"] = wh.append(loading.unstored_facts(facts, wh.read("sales_fact")), "sales_fact")
-    finally:
-        facts.unpersist()
+    added = load_dimensions(clean, wh, grain, describe)
+    sold = clean.select(F.col("InvoiceDate").alias("invoice_date")).distinct()
+    times = wh.read("time_dimension").join(sold, "invoice_date", "left_semi")
+    added["sales_fact"] = wh.append(loading.unstored_facts(facts_of(clean, wh), wh.read("sales_fact"), times), "sales_fact")
     return added
 
 
@@ -92,6 +104,20 @@ def stage_clean_lines(spark: SparkSession, tables_dir: str, work: str, as_of: dt
     return spark.read.parquet(path)
 
 
+def clean_and_load(spark: SparkSession, tables_dir: str, work: str, wh: Warehouse, as_of: dt.datetime | None) -> dict[str, int]:
+    """Load the clean lines of ``invoice_lines`` into ``wh``, keeping them under ``work`` meanwhile."""
+    clean, describe = stage_lines_to_load(spark, tables_dir, work, as_of)
+    return load_clean_lines(clean, wh, describe=describe)
+
+
+def stage_lines_to_load(spark: SparkSession, tables_dir: str, work: str, as_of: dt.datetime | None):
+    """Like :func:`stage_clean_lines`, with only what a load needs, and what completes new products' descriptions."""
+    run = CleaningRun(read_invoice_lines(spark, tables_dir), as_of)
+    path = f"{work}/lines_to_load"
+    run.lines_to_load().write.parquet(path)
+    return spark.read.parquet(path), run.describe
+
+
 def _prepared(spark: SparkSession, tables_dir: str, as_of, label: str, tables=DIMENSIONS):
     work = runtime.new_work_dir(spark, label)
     clean = stage_clean_lines(spark, tables_dir, work, as_of)
@@ -177,8 +203,10 @@ def surrogate_keys(spark: SparkSession, tables_dir: str, as_of: dt.datetime | No
 
 
 def _built(spark: SparkSession, tables_dir: str, as_of, label: str):
-    clean, wh = _prepared(spark, tables_dir, as_of, label)
-    load_dimensions(clean, wh)
+    work = runtime.new_work_dir(spark, label)
+    clean, describe = stage_lines_to_load(spark, tables_dir, work, as_of)
+    wh = Warehouse(spark, f"{work}/warehouse", base=tables_dir, tables=DIMENSIONS)
+    load_dimensions(clean, wh, describe=describe)
     return clean, wh, facts_of(clean, wh)
 
 
