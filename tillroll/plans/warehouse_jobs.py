@@ -127,8 +127,7 @@ def _prepared(spark: SparkSession, tables_dir: str, as_of, label: str, tables=DI
 def load_warehouse(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """What a load of ``invoice_lines`` would add to each stored table, which all stay as they are."""
     with runtime.passing_work_dir(spark, "rehearsal") as work:
-        clean = stage_clean_lines(spark, tables_dir, work, as_of)
-        added = load_clean_lines(clean, Warehouse(spark, f"{work}/warehouse", base=tables_dir))
+        added = clean_and_load(spark, tables_dir, work, Warehouse(spark, f"{work}/warehouse", base=tables_dir), as_of)
     return spark.createDataFrame([(t, added[t]) for t in LOAD_ORDER], "table_name string, rows_added bigint")
 
 
