@@ -140,7 +140,7 @@ def load_in_place(spark: SparkSession, tables_dir: str, target: str, as_of: dt.d
     wh = Warehouse(spark, target)
     before = {name: wh.read(name).count() for name in LOAD_ORDER}
     with runtime.passing_work_dir(spark, "load") as work:
-        added = load_clean_lines(stage_clean_lines(spark, tables_dir, work, as_of), wh)
+        added = clean_and_load(spark, tables_dir, work, wh, as_of)
     return spark.createDataFrame(
         [(name, before[name], added[name], wh.read(name).count()) for name in LOAD_ORDER],
         "table_name string, rows_before bigint, rows_added bigint, rows_after bigint",
