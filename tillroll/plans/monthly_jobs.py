@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll import runtime
 from tillroll.functions import dates
 from tillroll.operators.sales import sales_view
-from tillroll.plans.warehouse_jobs import load_clean_lines, stage_clean_lines
+from tillroll.plans.warehouse_jobs import clean_and_load
 from tillroll.sources import monthly
 from tillroll.sources.store import Warehouse
 
@@ -51,7 +51,7 @@ def store_sales_by_month(
     monthly.store_months(view, target)
     count = F.count(F.lit(1))
     before = monthly.read_months(spark, target, view).groupBy(monthly.MONTH).agg(count.alias("_before")).checkpoint()
-    load_clean_lines(stage_clean_lines(spark, tables_dir, work, as_of), wh)
+    clean_and_load(spark, tables_dir, work, wh, as_of)
     changed = refresh_months(wh, target, Warehouse(spark, wh.root).read("sales_fact"))
     after = monthly.read_months(spark, target, view).groupBy(monthly.MONTH)
     after = after.agg(count.alias("rows_after"), F.sum("total_price").alias("revenue_after"))
